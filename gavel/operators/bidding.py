@@ -121,11 +121,13 @@ def top_accepted_bids(audited: DataFrame) -> DataFrame:
     )
 
 
-def settle_auctions(listings: DataFrame, audited: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def settle_auctions(listings: DataFrame, audited: DataFrame, as_of=DEFAULT_AS_OF, carry=()) -> DataFrame:
     """State of every auction listed by ``as_of``.
 
     outcome: sold_buy_now when a buy_now bid exists, open while closed_at is
     after ``as_of``, sold_at_close when a lead bid exists, else unsold.
+    ``carry`` names further listing columns (such as title) to keep at the end,
+    so that readers of the item state need no second join to the listings.
     """
     as_of_ts = ts_lit(as_of)
     top = top_accepted_bids(audited).select(
@@ -133,7 +135,10 @@ def settle_auctions(listings: DataFrame, audited: DataFrame, as_of=DEFAULT_AS_OF
     )
     items = (
         listings.filter(F.col("listed_at") <= as_of_ts)
-        .select("item_id", "seller_id", "category_id", "starting_price", "buy_now_price", "listed_at", "closed_at")
+        .select(
+            "item_id", "seller_id", "category_id", "starting_price", "buy_now_price", "listed_at", "closed_at",
+            *carry,
+        )
         .join(top, "item_id", "left")
     )
     outcome = (
@@ -154,6 +159,7 @@ def settle_auctions(listings: DataFrame, audited: DataFrame, as_of=DEFAULT_AS_OF
         .when(o != "open", F.col("closed_at"))
         .alias("ended_at"),
         F.when(o == "open", 1).otherwise(0).alias("availability"),
+        *carry,
     )
 
 

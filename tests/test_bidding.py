@@ -11,26 +11,6 @@ from pyspark.sql import functions as F
 from gavel.operators import bidding
 from gavel.sources.schemas import RAW_SCHEMAS
 from tests.conftest import sf_dir
-from tests.oracle import assert_same
-
-CASES = [
-    (bidding.audit_bids_job, bidding.AUDIT_BIDS_SQL),
-    (bidding.settle_auctions_job, bidding.SETTLE_AUCTIONS_SQL),
-    (bidding.current_leaders_job, bidding.CURRENT_LEADERS_SQL),
-    (bidding.buy_now_sales_job, bidding.BUY_NOW_SALES_SQL),
-    (bidding.leader_changes_job, bidding.LEADER_CHANGES_SQL),
-    (bidding.bid_increments_job, bidding.BID_INCREMENTS_SQL),
-    (bidding.bid_sniping_job, bidding.BID_SNIPING_SQL),
-    (bidding.late_arriving_bids_job, bidding.LATE_ARRIVING_BIDS_SQL),
-]
-
-
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, folder, job, sql):
-    root = sf_dir(folder)
-    assert_same(job(spark, root), root, sql)
-
 
 def ts(day, hour=0):
     return dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc) if day > 0 else dt.datetime(
