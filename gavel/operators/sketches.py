@@ -116,10 +116,7 @@ def heavy_hitter_bidders(
     visible = bids.filter(F.col("bid_at") <= ts_lit(as_of)).select("bid_id", "bidder_id")
     local = visible.select("bidder_id").mapInPandas(_misra_gries(capacity), _SUMMARY)
     merged = local.groupBy("bidder_id").agg(F.sum("n").alias("n"))
-    top = Window.orderBy(F.desc("n"), F.asc("bidder_id"))
-    candidates = merged.withColumn("_r", F.row_number().over(top)).filter(F.col("_r") <= capacity).select(
-        "bidder_id"
-    )
+    candidates = merged.orderBy(F.desc("n"), F.asc("bidder_id")).limit(capacity).select("bidder_id")
     exact = (
         visible.join(F.broadcast(candidates), "bidder_id", "left_semi")
         .groupBy("bidder_id")
