@@ -42,17 +42,20 @@ def create_orders(items: DataFrame) -> DataFrame:
 
 
 def order_progress(items: DataFrame, order_events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Orders of the sold items with the confirmations that count for them."""
+    return track_orders(create_orders(items), order_events, as_of)
+
+
+def track_orders(orders: DataFrame, order_events: DataFrame, as_of=None) -> DataFrame:
     """Orders with the confirmations that count for them, as of a time.
 
     Adds confirmed_at and finalized_at, and the counted events as structs:
     ``payment_event`` (event_at, event_id) and ``shipping_event`` (event_at,
     event_id, carrier, tracking_no, ship_to). Ties in event_at go to the
-    smaller event_id.
+    smaller event_id. With ``as_of`` None every event counts.
     """
-    orders = create_orders(items)
-    events = order_events.filter(F.col("event_at") <= ts_lit(as_of)).select(
-        "event_id", "order_id", "kind", "event_at", "carrier", "tracking_no", "ship_to"
-    )
+    events = order_events if as_of is None else order_events.filter(F.col("event_at") <= ts_lit(as_of))
+    events = events.select("event_id", "order_id", "kind", "event_at", "carrier", "tracking_no", "ship_to")
     valid = events.join(orders.select("order_id", "created_at"), "order_id", "inner").filter(
         F.col("event_at") >= F.col("created_at")
     )
@@ -70,7 +73,7 @@ def order_progress(items: DataFrame, order_events: DataFrame, as_of=DEFAULT_AS_O
     )
     joined = orders.join(counted, "order_id", "left")
     return joined.select(
-        *[c for c in orders.columns],
+        *orders.columns,
         F.col("payment_event.event_at").alias("confirmed_at"),
         F.col("shipping_event.event_at").alias("finalized_at"),
         "payment_event",
