@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from gavel.functions.time import ts_lit
 from gavel.operators.accounts import append_new_rows
-from gavel.operators.bidding import audit_bids, settle_auctions
+from gavel.operators.bidding import SETTLE_AUCTIONS_SQL, audit_bids, settle_auctions
 from gavel.operators.fulfilment import create_orders
-from gavel.session import work_path
-from gavel.settings import SOLD_OUTCOMES
+from gavel.session import dataset_key, work_path
+from gavel.settings import SOLD_OUTCOMES, sql_ts
 from gavel.sources.tables import load_tables
 
 DEFAULT_SINCE = "2026-07-14 00:00:00"
@@ -75,4 +75,15 @@ def last_completed_run(spark: SparkSession, store: str):
 
 
 def close_expired_auctions_job(spark: SparkSession, root: str, since=DEFAULT_SINCE, as_of=DEFAULT_UNTIL):
-    return close_expired_auctions(spark, root, work_path(spark, "closing"), since, as_of)
+    return close_expired_auctions(spark, root, work_path(spark, "closing", dataset_key(root)), since, as_of)
+
+
+# ------------------------------------------------------------- reference SQL
+
+CLOSE_EXPIRED_AUCTIONS_SQL = f"""
+WITH items AS ({SETTLE_AUCTIONS_SQL})
+SELECT item_id, seller_id, outcome, leader_id, final_price, ended_at,
+       outcome IN ('sold_buy_now', 'sold_at_close') AS order_created
+FROM items
+WHERE outcome <> 'open' AND ended_at > {sql_ts(DEFAULT_SINCE)} AND ended_at <= {sql_ts(DEFAULT_UNTIL)}
+"""

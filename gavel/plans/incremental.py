@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions.time import MICROS_PER_HOUR, ts_lit
-from gavel.operators.bidding import ITEM_COLUMNS, TERMS, audit_bids, settle_auctions
+from gavel.operators.bidding import ITEM_COLUMNS, SETTLE_AUCTIONS_SQL, TERMS, audit_bids, settle_auctions
 from gavel.operators.ordering import max_before, spread_by_bucket, with_time_bucket
-from gavel.session import work_path
-from gavel.settings import ACCEPTED_STATUSES, to_utc
+from gavel.session import dataset_key, work_path
+from gavel.settings import ACCEPTED_STATUSES, DEFAULT_AS_OF, sql_ts, to_utc
 from gavel.sources import warehouse
 from gavel.sources.tables import load_tables
 
@@ -152,4 +152,10 @@ def _tag(value) -> str:
 
 
 def incremental_item_state_job(spark: SparkSession, root: str, t1=DEFAULT_T1, t2=DEFAULT_T2) -> DataFrame:
-    return incremental_item_state(spark, root, work_path(spark, "item_state"), t1, t2)
+    return incremental_item_state(spark, root, work_path(spark, "item_state", dataset_key(root)), t1, t2)
+
+
+# ------------------------------------------------------------- reference SQL
+# The merged table must equal the full settlement at t2.
+
+INCREMENTAL_ITEM_STATE_SQL = SETTLE_AUCTIONS_SQL.replace(sql_ts(DEFAULT_AS_OF), sql_ts(DEFAULT_T2))

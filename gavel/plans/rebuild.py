@@ -16,7 +16,7 @@ from gavel.operators.bidding import audit_bids, settle_auctions
 from gavel.operators.fulfilment import fulfil_orders, order_progress, shipments
 from gavel.operators.intake import accepted_reports
 from gavel.operators.reputation import FEEDBACK_AUDIT_COLUMNS, accept_feedback, ratings_view
-from gavel.session import work_path
+from gavel.session import dataset_key, work_path
 from gavel.settings import DEFAULT_AS_OF
 from gavel.sources import warehouse
 from gavel.sources.tables import load_tables
@@ -55,4 +55,31 @@ def rebuild_marketplace_state(spark: SparkSession, root: str, target: str, as_of
 
 
 def rebuild_marketplace_state_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    return rebuild_marketplace_state(spark, root, work_path(spark, "state"), as_of)
+    return rebuild_marketplace_state(spark, root, work_path(spark, "state", dataset_key(root)), as_of)
+
+
+# ------------------------------------------------------------- reference SQL
+
+
+def _count_sql() -> str:
+    from gavel.operators.bidding import AUDIT_BIDS_SQL, SETTLE_AUCTIONS_SQL
+    from gavel.operators.fulfilment import FULFIL_ORDERS_SQL, SHIPMENTS_SQL
+    from gavel.operators.intake import ACCEPT_REPORTS_SQL
+    from gavel.operators.reputation import ACCEPT_FEEDBACK_SQL, BIDDER_RATINGS_SQL, SELLER_RATINGS_SQL
+
+    parts = {
+        "bid_audit": AUDIT_BIDS_SQL,
+        "items": SETTLE_AUCTIONS_SQL,
+        "auction_orders": FULFIL_ORDERS_SQL,
+        "shipping_details": SHIPMENTS_SQL,
+        "feedback": f"SELECT * FROM ({ACCEPT_FEEDBACK_SQL}) WHERE status = 'ok'",
+        "reports": f"SELECT * FROM ({ACCEPT_REPORTS_SQL}) WHERE status = 'ok'",
+        "bidder_ratings": BIDDER_RATINGS_SQL,
+        "seller_ratings": SELLER_RATINGS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS n_rows" for name, sql in parts.items()
+    )
+
+
+REBUILD_MARKETPLACE_STATE_SQL = _count_sql()

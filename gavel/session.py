@@ -38,6 +38,14 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "gavel", *parts])
 
 
+def dataset_key(root: str) -> str:
+    """A short stable key for a data folder, so that stores kept for
+    different inputs under the working folder never mix."""
+    import hashlib
+
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
 def fresh_work_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared working folder, for one run."""
     return work_path(spark, *parts, uuid.uuid4().hex)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gavel.session import work_path
+from gavel.session import dataset_key, work_path
 from gavel.sources import warehouse
 from gavel.sources.schemas import TABLE_NAMES
 from gavel.sources.tables import read_table
@@ -30,4 +30,13 @@ def ingest_auction_logs(spark: SparkSession, root: str, target: str) -> DataFram
 
 def ingest_auction_logs_job(spark: SparkSession, root: str) -> DataFrame:
     """Ingest into the warehouse under the session's shared working folder."""
-    return ingest_auction_logs(spark, root, work_path(spark, "warehouse"))
+    return ingest_auction_logs(spark, root, work_path(spark, "warehouse", dataset_key(root)))
+
+
+# ------------------------------------------------------------- reference SQL
+
+INGEST_AUCTION_LOGS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS n_written"
+    for name in TABLE_NAMES
+)
