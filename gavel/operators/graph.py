@@ -80,56 +80,55 @@ def trust_rank(
     damping: float = 0.85,
     tolerance: float = 1e-6,
     max_rounds: int = 300,
-    checkpoint_every: int = 1,
+    checkpoint_every: int = 3,
 ) -> DataFrame:
     """PageRank over accepted ratings: an edge author -> target weighs the sum of
     the author's ratings of the target. Nodes without out-edges spread their
     score evenly; every node also receives (1 - damping) / N. Scores sum to 1.
 
     Iterates until no score moves by more than ``tolerance`` of itself in a
-    round. Each round's aggregate also yields the dangling mass for the next.
-    Scores are checkpointed every ``checkpoint_every`` rounds (and held in
-    memory in between), which keeps the plan from growing with the rounds.
+    round. A round is one join of the edges (plus one self row per node,
+    which carries the node's own score along) with the scores and one
+    aggregate; its single action also yields the dangling mass for the next
+    round. Scores are kept in memory between rounds and checkpointed every
+    ``checkpoint_every`` rounds, which bounds the plan's depth.
     """
-    edges = feedback.groupBy(F.col("author_id").alias("src"), F.col("target_id").alias("dst")).agg(
+    weights = feedback.groupBy(F.col("author_id").alias("src"), F.col("target_id").alias("dst")).agg(
         F.sum("rating").cast("double").alias("w")
     )
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    edges = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
+    out_w = weights.groupBy("src").agg(F.sum("w").alias("out_w"))
+    nodes = weights.select(F.col("src").alias("node")).unionByName(weights.select(F.col("dst").alias("node"))).distinct()
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("_out"))
-    ranks = cut_lineage(nodes.join(has_out, "node", "left").select("node", "_out"))
-    n, dangling_nodes = ranks.agg(F.count("*"), F.count(F.when(F.col("_out").isNull(), 1))).first()
-    ranks = ranks.withColumn("score", F.lit(1.0 / n))
+    flags = cut_lineage(nodes.join(has_out, "node", "left").select("node", F.col("_out").isNull().alias("dangling")))
+    flow = weights.join(out_w, "src").select(
+        "src", "dst", (F.col("w") / F.col("out_w")).alias("p"), F.lit(False).alias("self")
+    )
+    selves = flags.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
+    edges = cut_lineage(flow.unionByName(selves))
+    n, dangling_nodes = flags.agg(F.count("*"), F.count(F.when(F.col("dangling"), 1))).first()
+    ranks = flags.select("node", F.lit(1.0 / n).alias("score"))
     dangling = dangling_nodes / n
     held = []
     for round_no in range(1, max_rounds + 1):
         base = (1.0 - damping) / n + damping * dangling / n
-        inflow = (
-            edges.join(ranks.select(F.col("node").alias("src"), "score"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("score")).alias("_in"))
-        )
-        new = ranks.join(inflow, "node", "left").select(
-            "node",
-            "_out",
-            (F.lit(base) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"),
-            F.col("score").alias("_old"),
-        )
+        joined = edges.join(ranks.withColumnRenamed("node", "src"), "src")
+        new = joined.groupBy(F.col("dst").alias("node")).agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("score"))).alias("score"),
+            F.max(F.when(F.col("self"), F.col("score"))).alias("_old"),
+        ).join(flags, "node")
         if round_no % checkpoint_every == 0:
             new = cut_lineage(new)
+            for frame in held:
+                frame.unpersist()
+            held = []
         else:
             new = new.persist()
             held.append(new)
         change, dangling = new.agg(
             F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")),
-            F.coalesce(F.sum(F.when(F.col("_out").isNull(), F.col("score"))), F.lit(0.0)),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
         ).first()
-        ranks = new.drop("_old")
-        if round_no % checkpoint_every == 0:
-            for frame in held:
-                frame.unpersist()
-            held = []
+        ranks = new.select("node", "score")
         if change < tolerance:
             break
     raters = feedback.groupBy(F.col("target_id").alias("node")).agg(F.countDistinct("author_id").alias("n_raters"))

@@ -49,15 +49,17 @@ def max_before(df: DataFrame, key: str, order: Sequence[str], value, out: str) -
     null. ``value`` may be any orderable expression, structs included.
     """
     value_col = value if not isinstance(value, str) else F.col(value)
-    df = df.withColumn("_value", value_col)
-    per_bucket = df.groupBy(key, BUCKET).agg(F.max("_value").alias("_bucket_max"))
+    within = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # The in-bucket window runs first: its output is already sorted by
+    # (key, bucket, ...), so the join below needs no second sort of the rows.
+    ranked = df.withColumn("_value", value_col).withColumn("_in_bucket", F.max("_value").over(within))
+    per_bucket = ranked.groupBy(key, BUCKET).agg(F.max("_value").alias("_bucket_max"))
     earlier_buckets = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         key, BUCKET, F.max("_bucket_max").over(earlier_buckets).alias("_carried")
     )
-    within = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        df.join(carried, [key, BUCKET], "inner")
-        .withColumn(out, F.greatest(F.col("_carried"), F.max("_value").over(within)))
-        .drop("_value", "_carried")
+        ranked.join(carried, [key, BUCKET], "inner")
+        .withColumn(out, F.greatest(F.col("_carried"), F.col("_in_bucket")))
+        .drop("_value", "_carried", "_in_bucket")
     )
