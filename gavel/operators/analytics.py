@@ -24,7 +24,7 @@ from gavel.operators.bidding import AS_OF_SQL, AUDIT_BIDS_SQL, SETTLE_AUCTIONS_S
 from gavel.operators.catalog import eligible_bids
 from gavel.operators.fulfilment import FULFIL_ORDERS_SQL
 from gavel.operators.intake import REPORT_STATUS_SQL, accepted_reports, reports_received
-from gavel.operators.ordering import max_before, spread_by_bucket, with_time_bucket
+from gavel.operators.ordering import session_starts
 from gavel.operators.reputation import FEEDBACK_CTE, rating_totals
 from gavel.operators.state import MarketState
 from gavel.settings import ACCEPTED_STATUSES, DEFAULT_AS_OF, SOLD_OUTCOMES, to_utc
@@ -117,14 +117,7 @@ def bidding_sessions(audited: DataFrame, gap_seconds: int = 1800, bucket_micros:
     bidder and time bucket so that a heavy bidder spreads over many tasks.
     """
     bids = audited.select("bid_id", "bidder_id", "item_id", "bid_at", _accepted().alias("_accepted"))
-    spread = spread_by_bucket(with_time_bucket(bids, "bid_at", bucket_micros), "bidder_id")
-    prev = max_before(spread, "bidder_id", ["bid_at", "bid_id"], F.col("bid_at"), "_prev_at")
-    gap = F.unix_micros("bid_at") - F.unix_micros("_prev_at")
-    opens = prev.withColumn(
-        "_open_at", F.when(F.col("_prev_at").isNull() | (gap > gap_seconds * 1_000_000), F.col("bid_at"))
-    )
-    started = max_before(opens, "bidder_id", ["bid_at", "bid_id"], F.col("_open_at"), "_last_open")
-    sessions = started.withColumn("session_start", F.greatest("_open_at", "_last_open"))
+    sessions = session_starts(bids, "bidder_id", "bid_at", "bid_id", gap_seconds * 1_000_000, "session_start", bucket_micros)
     return sessions.groupBy("bidder_id", "session_start").agg(
         F.max("bid_at").alias("session_end"),
         F.count("*").alias("n_bids"),

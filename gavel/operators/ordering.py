@@ -63,3 +63,24 @@ def max_before(df: DataFrame, key: str, order: Sequence[str], value, out: str) -
         .withColumn(out, F.greatest(F.col("_carried"), F.col("_in_bucket")))
         .drop("_value", "_carried", "_in_bucket")
     )
+
+
+def session_starts(
+    df: DataFrame, key: str, time_col: str, tiebreak: str, gap_micros: int, out: str, bucket_micros: int
+) -> DataFrame:
+    """Add ``out``: the start time of each row's session within its key, where a
+    session breaks wherever a row comes more than ``gap_micros`` after the
+    previous row of the key (in (time, tiebreak) order).
+
+    Both the previous time and the latest session opening are running
+    maxima, so this inherits ``max_before``'s split of hot keys.
+    """
+    spread = spread_by_bucket(with_time_bucket(df, time_col, bucket_micros), key)
+    order = [time_col, tiebreak]
+    prev = max_before(spread, key, order, F.col(time_col), "_prev_at")
+    gap = F.unix_micros(time_col) - F.unix_micros("_prev_at")
+    opens = prev.withColumn("_open_at", F.when(F.col("_prev_at").isNull() | (gap > gap_micros), F.col(time_col)))
+    started = max_before(opens, key, order, F.col("_open_at"), "_last_open")
+    return started.withColumn(out, F.greatest("_open_at", "_last_open")).drop(
+        "_prev_at", "_open_at", "_last_open", BUCKET
+    )
