@@ -72,15 +72,18 @@ def audit_bids(
         & (F.col("bid_at") >= F.col("listed_at"))
         & (F.col("bid_at") < F.col("closed_at"))
     )
-    spread = spread_by_bucket(with_time_bucket(joined, "bid_at", bucket_micros), "item_id")
+    bucketed = with_time_bucket(joined, "bid_at", bucket_micros).withColumn(
+        "_eligible", F.coalesce(eligible, F.lit(False))
+    )
     # Copies of one bid share item and time, so they meet in one partition.
-    distinct = spread.dropDuplicates(["item_id", BUCKET, "bid_id"])
+    distinct = spread_by_bucket(bucketed, "item_id").dropDuplicates(["item_id", BUCKET, "bid_id"])
     ranked = max_before(
-        distinct.withColumn("_eligible", F.coalesce(eligible, F.lit(False))),
+        distinct,
         "item_id",
         ["bid_at", "bid_id"],
         F.when(F.col("_eligible"), F.col("amount")),
         "prior_max",
+        bucket_source=bucketed,
     )
     amount, prior = F.col("amount"), F.col("prior_max")
     status = (
@@ -192,8 +195,11 @@ def leader_changes(audited: DataFrame, bucket_micros: int = MICROS_PER_HOUR) ->
     accepted = audited.filter(F.col("status").isin(*ACCEPTED_STATUSES)).select(
         "bid_id", "item_id", "bidder_id", "amount", "bid_at"
     )
-    spread = spread_by_bucket(with_time_bucket(accepted, "bid_at", bucket_micros), "item_id")
-    prev = max_before(spread, "item_id", ["bid_at", "bid_id"], F.struct("amount", "bidder_id"), "_prev")
+    bucketed = with_time_bucket(accepted, "bid_at", bucket_micros)
+    spread = spread_by_bucket(bucketed, "item_id")
+    prev = max_before(
+        spread, "item_id", ["bid_at", "bid_id"], F.struct("amount", "bidder_id"), "_prev", bucket_source=bucketed
+    )
     return prev.select(
         "bid_id",
         "item_id",

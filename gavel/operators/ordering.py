@@ -39,7 +39,9 @@ def spread_by_bucket(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(key, BUCKET)
 
 
-def max_before(df: DataFrame, key: str, order: Sequence[str], value, out: str) -> DataFrame:
+def max_before(
+    df: DataFrame, key: str, order: Sequence[str], value, out: str, bucket_source: DataFrame | None = None
+) -> DataFrame:
     """Add ``out``: the maximum of ``value`` over the rows of the same ``key``
     that come strictly before each row in ``order``.
 
@@ -47,13 +49,20 @@ def max_before(df: DataFrame, key: str, order: Sequence[str], value, out: str) -
     the first ``order`` column, so that bucket order agrees with row order.
     Nulls of ``value`` are ignored; a row with no earlier non-null value gets
     null. ``value`` may be any orderable expression, structs included.
+
+    ``bucket_source``, when given, is the same rows before they were spread
+    (it must carry the bucket column and what ``value`` reads). The small
+    per-bucket table is then aggregated from it, partially and before its
+    own shuffle, instead of from the spread rows, which would plan the wide
+    shuffle a second time.
     """
     value_col = value if not isinstance(value, str) else F.col(value)
     within = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     # The in-bucket window runs first: its output is already sorted by
     # (key, bucket, ...), so the join below needs no second sort of the rows.
     ranked = df.withColumn("_value", value_col).withColumn("_in_bucket", F.max("_value").over(within))
-    per_bucket = ranked.groupBy(key, BUCKET).agg(F.max("_value").alias("_bucket_max"))
+    source = ranked if bucket_source is None else bucket_source.withColumn("_value", value_col)
+    per_bucket = source.groupBy(key, BUCKET).agg(F.max("_value").alias("_bucket_max"))
     earlier_buckets = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(
         key, BUCKET, F.max("_bucket_max").over(earlier_buckets).alias("_carried")
@@ -75,9 +84,10 @@ def session_starts(
     Both the previous time and the latest session opening are running
     maxima, so this inherits ``max_before``'s split of hot keys.
     """
-    spread = spread_by_bucket(with_time_bucket(df, time_col, bucket_micros), key)
+    bucketed = with_time_bucket(df, time_col, bucket_micros)
+    spread = spread_by_bucket(bucketed, key)
     order = [time_col, tiebreak]
-    prev = max_before(spread, key, order, F.col(time_col), "_prev_at")
+    prev = max_before(spread, key, order, F.col(time_col), "_prev_at", bucket_source=bucketed)
     gap = F.unix_micros(time_col) - F.unix_micros("_prev_at")
     opens = prev.withColumn("_open_at", F.when(F.col("_prev_at").isNull() | (gap > gap_micros), F.col(time_col)))
     started = max_before(opens, key, order, F.col("_open_at"), "_last_open")
