@@ -86,8 +86,6 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
     join. Rows of ``bids`` with a null item_id are heartbeats: they only
     move event time forward.
     """
-    cents = lambda c: (F.col(c) * 100).cast("long")
-    micros = lambda c: F.unix_micros(F.col(c))
     known = users.select(F.col("user_id").alias("bidder_id"), F.lit(True).alias("_known"))
     b = bids.join(known, "bidder_id", "left").select(
         "item_id",
@@ -115,6 +113,16 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
     return b.select(*EVENT_COLUMNS).unionByName(lst.select(*EVENT_COLUMNS))
 
 
+def cents(c: str) -> F.Column:
+    """A decimal amount as integer cents."""
+    return (F.col(c) * 100).cast("long")
+
+
+def micros(c: str) -> F.Column:
+    """A timestamp as epoch microseconds."""
+    return F.unix_micros(F.col(c))
+
+
 def _int(v) -> int:
     return NONE if v is None or pd.isna(v) else int(v)
 
