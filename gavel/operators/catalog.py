@@ -65,7 +65,11 @@ def wishlist_pairs(wishlist: DataFrame) -> DataFrame:
 
 
 def user_wishlist(wishlist: DataFrame, users: DataFrame, listings: DataFrame, items: DataFrame) -> DataFrame:
-    """Each user's wishlist, once per item, with the auction's current state."""
+    """Each user's wishlist, once per item, with the auction's current state.
+
+    ``users`` may be any DataFrame of ``user_id`` keys: the lookup answers for
+    all of them in one join (a single user is the one-row case).
+    """
     return (
         wishlist_pairs(wishlist)
         .join(users.select("user_id"), "user_id", "left_semi")

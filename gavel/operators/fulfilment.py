@@ -105,7 +105,11 @@ def shipments(progress: DataFrame) -> DataFrame:
 
 
 def user_orders(orders: DataFrame, users: DataFrame) -> DataFrame:
-    """Every order once for its buyer and once for its seller, for known users."""
+    """Every order once for its buyer and once for its seller, for known users.
+
+    ``users`` may be any DataFrame of ``user_id`` keys to look up; filter on
+    ``role`` for a user's orders as buyer (the usual lookup) or as seller.
+    """
     sides = F.explode(
         F.array(
             F.struct(F.col("buyer_id").alias("user_id"), F.lit("buyer").alias("role")),

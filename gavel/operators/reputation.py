@@ -74,7 +74,10 @@ def ratings_view(feedback: DataFrame, users: DataFrame, role: str) -> DataFrame:
 
 
 def rating_lookup(feedback: DataFrame, users: DataFrame, role: str) -> DataFrame:
-    """Every user with their rating in the role; unrated users get 0 and null."""
+    """Every user with their rating in the role; unrated users get 0 and null.
+
+    ``users`` may be any DataFrame of ``user_id`` keys to look up.
+    """
     return (
         users.select("user_id")
         .join(rating_totals(feedback, role), "user_id", "left")
