@@ -81,27 +81,33 @@ _SUMMARY = StructType([StructField("bidder_id", LongType()), StructField("n", Lo
 def _misra_gries(capacity: int):
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: pd.Series | None = None
+        lowered = 0
         for batch in batches:
             c = batch["bidder_id"].value_counts()
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 2 * capacity:
-                counts = _shrink(counts, capacity)
+                counts, cut = _shrink(counts, capacity)
+                lowered += cut
         if counts is not None and len(counts):
-            counts = _shrink(counts, capacity)
+            counts, cut = _shrink(counts, capacity)
+            lowered += cut
             yield pd.DataFrame({"bidder_id": counts.index.astype("int64"), "n": counts.values.astype("int64")})
+        # The total amount every counter may have been lowered by, keyed by null.
+        yield pd.DataFrame({"bidder_id": pd.array([None], dtype="Int64"), "n": [int(lowered)]})
 
     return summarise
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
+def _shrink(counts: pd.Series, capacity: int) -> tuple[pd.Series, int]:
     """Keep the ``capacity`` largest counters, lowered by the next largest count
-    (the Misra-Gries reduction: every count stays a lower bound)."""
+    (the Misra-Gries reduction: every count stays a lower bound, short of the
+    true count by at most the total lowering)."""
     if len(counts) <= capacity:
-        return counts
+        return counts, 0
     ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[capacity]
+    cut = int(ordered.iloc[capacity])
     kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    return kept[kept > 0], cut
 
 
 def heavy_hitter_bidders(
@@ -109,21 +115,32 @@ def heavy_hitter_bidders(
 ) -> DataFrame:
     """Top-k bidders by number of distinct bids placed by ``as_of``.
 
-    Every bidder whose count exceeds (rows / capacity) survives the merged
-    summaries; those candidates (at most ``capacity`` per merge) are then
-    counted exactly, so the listed counts carry no estimation error.
+    Per-partition Misra-Gries summaries give every bidder a lower bound of
+    its count, short by at most the summed lowering ``err``. Only bidders
+    whose upper bound (lower bound + err) reaches the k-th largest lower
+    bound can be in the top k; those candidates are counted exactly. When
+    ``err`` itself reaches that bound, a bidder missing from every summary
+    could still qualify, and all bidders are counted exactly instead, so the
+    result never depends on the summary size.
     """
     visible = bids.filter(F.col("bid_at") <= ts_lit(as_of)).select("bid_id", "bidder_id")
     local = visible.select("bidder_id").mapInPandas(_misra_gries(capacity), _SUMMARY)
-    merged = local.groupBy("bidder_id").agg(F.sum("n").alias("n"))
-    candidates = merged.orderBy(F.desc("n"), F.asc("bidder_id")).limit(capacity).select("bidder_id")
-    exact = (
-        visible.join(F.broadcast(candidates), "bidder_id", "left_semi")
-        .groupBy("bidder_id")
-        .agg(F.countDistinct("bid_id").alias("n_bids_est"))
-    )
-    ranked = exact.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n_bids_est"), F.asc("bidder_id"))))
-    return ranked.filter(F.col("rank") <= k).select(F.col("rank").cast("int"), "bidder_id", "n_bids_est")
+    merged = local.groupBy("bidder_id").agg(F.sum("n").alias("n")).cache()
+    err = merged.filter(F.col("bidder_id").isNull()).agg(F.sum("n")).first()[0] or 0
+    bounds = merged.filter(F.col("bidder_id").isNotNull())
+    top = bounds.orderBy(F.desc("n")).limit(k).collect()
+    kth = top[-1].n if len(top) == k else 0
+    if err >= kth:
+        counted = visible
+    else:
+        candidates = bounds.filter(F.col("n") + F.lit(err) >= F.lit(kth)).select("bidder_id")
+        counted = visible.join(candidates, "bidder_id", "left_semi")
+    exact = counted.groupBy("bidder_id").agg(F.countDistinct("bid_id").alias("n_bids_est"))
+    merged.unpersist()
+    ranked = exact.orderBy(F.desc("n_bids_est"), F.asc("bidder_id")).limit(k)
+    return ranked.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.desc("n_bids_est"), F.asc("bidder_id"))).cast("int")
+    ).select("rank", "bidder_id", "n_bids_est")
 
 
 # ---------------------------------------------------------------- entry points

@@ -74,3 +74,14 @@ def _bounds_sql(shift: int) -> str:
              count(*) OVER (PARTITION BY category_id) AS n
       FROM items WHERE outcome IN ('sold_buy_now', 'sold_at_close'))
     SELECT category_id, {picks} FROM s GROUP BY category_id"""
+
+
+@pytest.mark.parametrize("capacity", [3, 50])
+def test_heavy_hitters_with_small_summaries(spark, capacity):
+    from gavel.sources.tables import load_tables
+
+    root = sf_dir("sf0.001")
+    got = [(r.bidder_id, r.n_bids_est) for r in sketches.heavy_hitter_bidders(load_tables(spark, root).bids, k=5, capacity=capacity).collect()]
+    _, exact = duckdb_rows(root, """SELECT bidder_id, count(DISTINCT bid_id) AS n FROM bids
+        WHERE bid_at <= TIMESTAMPTZ '2026-07-15 00:00:00+00' GROUP BY 1 ORDER BY n DESC, bidder_id LIMIT 5""")
+    assert got == [tuple(r) for r in exact]
