@@ -68,13 +68,23 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
 
 
 def parity_sketch(shingles: np.ndarray) -> bytes:
-    """Bits that each element flips once, at least one per element. Two sets
+    """Bits that each element flips once, two to four per element. Two sets
     differ in at least as many elements as their sketches in bits."""
-    size = max(64, 1 << int(len(shingles)).bit_length())
+    size = max(64, 2 << int(len(shingles)).bit_length())
     flips = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(flips.astype(np.uint8)).tobytes()
 
 
+def may_link(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
+    """Whether the sizes and sketches of two sets leave it open that they are similar."""
+    if len(a) > len(b):
+        a, b = b, a
+    bits = int.from_bytes(a)
+    for at in range(0, len(b), len(a)):
+        bits ^= int.from_bytes(b[at : at + len(a)])
+    return (100 + percent) * max(bits.bit_count(), abs(n - m)) <= (100 - percent) * (n + m)
+
+
 def possible_links(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
     """Pairs of places with different labels whose sizes and sketches leave it
     open that the sets are similar. Longer sketches are folded to the shortest."""
@@ -138,6 +148,19 @@ def _index_lists(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return ordered.mapInPandas(lists, "key long, set_id long, leader long")
 
 
+def _possible(pairs: DataFrame, examples: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (``src, dst``) that their sketches don't rule out."""
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = [may_link(*row, percent) for row in batch[["n", "sketch", "m", "other"]].itertuples(index=False)]
+            yield batch.loc[kept, ["src", "dst"]]
+
+    one = examples.select(F.col("set_id").alias("src"), "n", "sketch")
+    other = examples.select(F.col("set_id").alias("dst"), F.col("n").alias("m"), F.col("sketch").alias("other"))
+    return pairs.join(one, "src").join(other, "dst").mapInPandas(compare, "src long, dst long")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (``src, dst``) whose sets are similar, compared in full."""
 
@@ -169,13 +192,15 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = stored(_describe(docs, size), "shingle-sets")
     lists = stored(_index_lists(docs, size, percent), "index-lists")
     members = lists.select("set_id").union(lists.select("leader")).distinct()
-    examples = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id")
-    texts = stored(docs.select("doc_id", "text").join(stored(examples, "examples"), "doc_id").dropDuplicates(["set_id"]), "texts")
+    firsts = sets.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(members, "set_id")
+    examples = stored(firsts.join(sets.select("doc_id", "set_id", "n", "sketch"), ["doc_id", "set_id"]).dropDuplicates(["set_id"]), "examples")
+    texts = stored(docs.select("doc_id", "text").join(examples.select("doc_id", "set_id"), "doc_id").dropDuplicates(["set_id"]), "texts")
 
     pairs = lists.select(F.col("leader").alias("src"), F.col("set_id").alias("dst")).distinct()
-    links = stored(_linked(pairs, texts, size, percent), "leader-links")
+    possible = stored(_possible(pairs, examples, percent), "leader-pairs")
+    links = stored(_linked(possible, texts, size, percent), "leader-links")
     groups = stored(connected_components(links), "groups")
-    open_pairs = stored(_open_pairs(lists, sets, groups, percent), "open-pairs")
+    open_pairs = stored(_open_pairs(lists, examples, groups, percent), "open-pairs")
     more = stored(_linked(open_pairs, texts, size, percent), "member-links")
     if not more.isEmpty():
         groups = stored(connected_components(links.union(more)), "groups")
@@ -189,7 +214,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _open_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(lists: DataFrame, examples: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs in one list that the leaders' links leave open: from different
     groups, and not too different by their sketches."""
     labels = groups.select(F.col("node").alias("set_id"), "label")
@@ -197,7 +222,7 @@ def _open_pairs(lists: DataFrame, sets: DataFrame, groups: DataFrame, percent: i
     known = entries.join(labels, "set_id", "left").select("key", "set_id", F.coalesce("label", "set_id").alias("label"))
     # A leader has been compared with all others: a list needs two more sets.
     mixed = known.groupBy("key").agg(F.min("label").alias("a"), F.max("label").alias("b"), F.count("*").alias("n")).where("a <> b and n > 2")
-    sketches = sets.groupBy("set_id").agg(F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sketches = examples.select("set_id", "n", "sketch")
     rows = known.join(mixed.select("key"), "key").join(sketches, "set_id").select("key", "set_id", "label", "n", "sketch")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
