@@ -25,14 +25,16 @@ from pyspark.sql import functions as F
 from gavel.functions.time import MICROS_PER_DAY
 from gavel.operators.ordering import max_before, spread_by_bucket, with_time_bucket
 from gavel.operators.state import MarketState
+from gavel.session import cut_lineage
 from gavel.settings import ACCEPTED_STATUSES, DEFAULT_AS_OF
 
 INVALID = ("unknown_item", "unknown_bidder", "invalid_amount", "self_bid", "before_open", "after_close")
 MEASURES = ["refused_share", "invalid_share", "last_minute_share", "inflated_share", "gap_regularity"]
 
 
-def bidder_behaviour(audited_terms: DataFrame, min_bids: int = 5) -> DataFrame:
-    """Behaviour measures per bidder with at least ``min_bids`` distinct bids."""
+def bidder_behaviour(audited_terms: DataFrame, prior_bids: int = 5) -> DataFrame:
+    """Behaviour measures of every bidder, shrunk toward the average bidder as
+    if each had placed ``prior_bids`` average bids more: a few bids prove little."""
     bids = audited_terms.select(
         "bid_id", "bidder_id", "bid_at", "amount", "status", "starting_price", "closed_at"
     )
@@ -54,16 +56,21 @@ def bidder_behaviour(audited_terms: DataFrame, min_bids: int = 5) -> DataFrame:
         F.stddev_samp(gap).alias("_gap_sd"),
     )
     cv = F.when(F.col("_gap_mean") > 0, F.col("_gap_sd") / F.col("_gap_mean"))
-    return per.filter(F.col("n_bids") >= min_bids).select(
-        "bidder_id", "n_bids", "refused_share", "invalid_share", "last_minute_share", "inflated_share",
-        (-F.coalesce(cv, F.lit(0.0))).alias("gap_regularity"),
-    )
+    measured = cut_lineage(per.withColumn("gap_regularity", -cv).select("bidder_id", "n_bids", *MEASURES))
+    means = measured.agg(*[F.avg(m).alias(m) for m in MEASURES]).first()
+
+    def shrunk(measure: str) -> F.Column:
+        mean = F.lit(float(means[measure] or 0.0))
+        own = F.coalesce(F.col(measure), mean)
+        return ((F.col("n_bids") * own + prior_bids * mean) / (F.col("n_bids") + prior_bids)).alias(measure)
+
+    return measured.select("bidder_id", "n_bids", *map(shrunk, MEASURES))
 
 
-def bid_anomaly_scores(audited_terms: DataFrame, min_bids: int = 5) -> DataFrame:
+def bid_anomaly_scores(audited_terms: DataFrame, prior_bids: int = 5) -> DataFrame:
     """Bidders by how far their behaviour lies from the typical bidder, most
     unusual first (a distributed sort; no single task sees all bidders)."""
-    feats = bidder_behaviour(audited_terms, min_bids)
+    feats = bidder_behaviour(audited_terms, prior_bids)
     medians = feats.agg(*[F.percentile_approx(m, 0.5, 10_000).alias(m) for m in MEASURES]).first()
     with_dev = feats.select("*", *[F.abs(F.col(m) - F.lit(medians[m] or 0.0)).alias(f"_d_{m}") for m in MEASURES])
     mads = with_dev.agg(*[F.percentile_approx(f"_d_{m}", 0.5, 10_000).alias(m) for m in MEASURES]).first()

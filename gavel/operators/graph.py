@@ -10,6 +10,8 @@ so that a lost executor costs one round, not the whole history.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def collusion_edges(audited_terms: DataFrame, min_bids: int = 3) -> DataFrame:
     ).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Min-label propagation with pointer jumping: each round a node takes the
@@ -45,7 +47,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = cut_lineage(both)
     labels = both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
     labels = cut_lineage(labels)
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
@@ -59,8 +61,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         changed = jumped.join(labels, ["node", "label"], "left_anti").count()
         labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def collusion_components(audited_terms: DataFrame, min_bids: int = 3, min_size: int = 3) -> DataFrame:
@@ -79,7 +80,6 @@ def trust_rank(
     feedback: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_rounds: int = 300,
     checkpoint_every: int = 3,
 ) -> DataFrame:
     """PageRank over accepted ratings: an edge author -> target weighs the sum of
@@ -109,7 +109,7 @@ def trust_rank(
     ranks = flags.select("node", F.lit(1.0 / n).alias("score"))
     dangling = dangling_nodes / n
     held = []
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         base = (1.0 - damping) / n + damping * dangling / n
         joined = edges.join(ranks.withColumnRenamed("node", "src"), "src")
         new = joined.groupBy(F.col("dst").alias("node")).agg(

@@ -20,19 +20,22 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from gavel.functions.time import ts_lit, utc_date
 from gavel.operators.state import MarketState
+from gavel.session import cut_lineage
 from gavel.settings import DEFAULT_AS_OF, SOLD_OUTCOMES
 from gavel.sources.tables import load_tables
 
 # log2 of the number of HLL buckets: relative standard error is about 1.04 / sqrt(2^lg_k).
-ITEM_LG_K = 12
+ITEM_LG_K = 14
 DAILY_LG_K = 16
 
 
 def approx_distinct_bidders_per_item(bids: DataFrame, as_of=DEFAULT_AS_OF, lg_k: int = ITEM_LG_K) -> DataFrame:
     """Per item: exact number of distinct bids and an HLL estimate of distinct bidders."""
-    visible = bids.filter(F.col("bid_at") <= ts_lit(as_of))
-    return visible.groupBy("item_id").agg(
-        F.countDistinct("bid_id").alias("n_bids"),
+    visible = bids.filter(F.col("bid_at") <= ts_lit(as_of)).select("item_id", "bid_id", "bidder_id")
+    # Repeated deliveries go first: a distinct count beside a sketch would
+    # make Spark build a sketch per bid.
+    return visible.distinct().groupBy("item_id").agg(
+        F.count("*").alias("n_bids"),
         F.hll_sketch_estimate(F.hll_sketch_agg("bidder_id", lg_k)).alias("n_bidders_est"),
     )
 
@@ -116,27 +119,29 @@ def heavy_hitter_bidders(
     """Top-k bidders by number of distinct bids placed by ``as_of``.
 
     Per-partition Misra-Gries summaries give every bidder a lower bound of
-    its count, short by at most the summed lowering ``err``. Only bidders
-    whose upper bound (lower bound + err) reaches the k-th largest lower
-    bound can be in the top k; those candidates are counted exactly. When
+    its submitted rows, short by at most the summed lowering ``err``. The k
+    largest are counted exactly, without repeated deliveries, and only bidders
+    whose upper bound (lower bound + err) reaches the least of these counts can
+    be in the top k; those candidates are counted exactly too. When
     ``err`` itself reaches that bound, a bidder missing from every summary
     could still qualify, and all bidders are counted exactly instead, so the
     result never depends on the summary size.
     """
     visible = bids.filter(F.col("bid_at") <= ts_lit(as_of)).select("bid_id", "bidder_id")
     local = visible.select("bidder_id").mapInPandas(_misra_gries(capacity), _SUMMARY)
-    merged = local.groupBy("bidder_id").agg(F.sum("n").alias("n")).cache()
+    merged = local.groupBy("bidder_id").agg(F.sum("n").alias("n"))
+    merged = cut_lineage(merged)
     err = merged.filter(F.col("bidder_id").isNull()).agg(F.sum("n")).first()[0] or 0
     bounds = merged.filter(F.col("bidder_id").isNotNull())
-    top = bounds.orderBy(F.desc("n")).limit(k).collect()
-    kth = top[-1].n if len(top) == k else 0
+    leading = visible.join(bounds.orderBy(F.desc("n")).limit(k), "bidder_id", "left_semi")
+    leaders, least = leading.groupBy("bidder_id").agg(F.countDistinct("bid_id").alias("n")).agg(F.count("*"), F.min("n")).first()
+    kth = least if leaders == k else 0
     if err >= kth:
         counted = visible
     else:
         candidates = bounds.filter(F.col("n") + F.lit(err) >= F.lit(kth)).select("bidder_id")
         counted = visible.join(candidates, "bidder_id", "left_semi")
     exact = counted.groupBy("bidder_id").agg(F.countDistinct("bid_id").alias("n_bids_est"))
-    merged.unpersist()
     ranked = exact.orderBy(F.desc("n_bids_est"), F.asc("bidder_id")).limit(k)
     return ranked.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("n_bids_est"), F.asc("bidder_id"))).cast("int")

@@ -110,7 +110,10 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
         micros("listed_at").alias("listed_at_us"),
         micros("closed_at").alias("closed_at_us"),
     )
-    return b.select(*EVENT_COLUMNS).unionByName(lst.select(*EVENT_COLUMNS))
+    events = b.select(*EVENT_COLUMNS).unionByName(lst.select(*EVENT_COLUMNS))
+    # A long column with nulls reaches pandas as floats, which round large ids.
+    numbers = [c for c, kind in events.dtypes if kind == "bigint" and c != "item_id"]
+    return events.withColumns({c: F.coalesce(F.col(c), F.lit(NONE).cast("long")) for c in numbers})
 
 
 def cents(c: str) -> F.Column:
@@ -157,6 +160,15 @@ def _row(kind, item, **kw):
     return out
 
 
+def output_rows(rows: list) -> pd.DataFrame:
+    """Rows of the output schema; its longs stay whole numbers beside nulls."""
+    columns = {
+        field.name: pd.array(values, dtype="Int64") if field.dataType == LongType() else list(values)
+        for field, values in zip(OUTPUT_SCHEMA.fields, zip(*rows))
+    }
+    return pd.DataFrame(columns)
+
+
 def track_auction(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """The per-item state function for ``applyInPandasWithState``."""
     item = key[0]
@@ -248,7 +260,7 @@ def track_auction(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
         )
         state.setTimeoutTimestamp(max(wake // 1000 + 1, state.getCurrentWatermarkMs() + 1))
     if out:
-        yield pd.DataFrame(out, columns=[c.name for c in OUTPUT_SCHEMA.fields])
+        yield output_rows(out)
 
 
 def stream_auction_updates(listings: DataFrame, bids: DataFrame, users: DataFrame, delay: str = DEFAULT_DELAY):

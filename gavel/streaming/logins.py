@@ -15,9 +15,8 @@ def stream_login_alerts(
     username, each within ``gap_seconds`` of the previous one.
 
     Attempts are checked against the stored digests with a stream-static
-    join. A burst is a session window whose gap is one microsecond longer
-    than ``gap_seconds`` (session windows split at a gap of exactly their
-    length, bursts only beyond it); it is emitted once the watermark passes
+    join. A burst is a session window (failures exactly ``gap_seconds``
+    apart belong together); it is emitted once the watermark passes
     its last failure plus the gap, exactly once.
     """
     watched = attempts.withWatermark("attempted_at", delay)
@@ -26,7 +25,7 @@ def stream_login_alerts(
         "_valid", F.coalesce(F.col("password_hash") == password_digest("username", "password"), F.lit(False))
     )
     failed = checked.filter(~F.col("_valid") & F.col("username").isNotNull())
-    session = F.session_window("attempted_at", f"{gap_seconds * 1_000_000 + 1} microseconds")
+    session = F.session_window("attempted_at", f"{gap_seconds} seconds")
     bursts = failed.groupBy("username", session.alias("s")).agg(
         F.min("attempted_at").alias("burst_start"),
         F.max("attempted_at").alias("burst_end"),

@@ -98,6 +98,8 @@ def test_wishlist_recommendations(spark):
     assert all(r.item_id in open_items for r in rows)
     assert all((r.user_id, r.item_id) not in seen for r in rows)
     assert all(1 <= r.rank <= 10 for r in rows)
+    # There are more open items than anyone has seen, so every user gets ten.
+    assert len(rows) == 10 * s.tables.users.count()
 
 
 def test_bid_anomaly_scores(spark):
@@ -106,7 +108,19 @@ def test_bid_anomaly_scores(spark):
     root = sf_dir("sf0.01")
     rows = anomalies.bid_anomaly_scores_job(spark, root).collect()
     assert rows
-    assert all(r.n_bids >= 5 for r in rows)
+    assert any(r.n_bids < 5 for r in rows)
     assert all(r.anomaly_score >= 0 for r in rows)
     assert [r.anomaly_score for r in rows] == sorted((r.anomaly_score for r in rows), reverse=True)
     assert len({r.bidder_id for r in rows}) == len(rows)
+
+
+def test_category_from_description_alone(spark):
+    listings = MarketState(spark, sf_dir("sf0.01")).tables.listings
+    # Made up for the test: two categories told apart by one word of the description.
+    rows = listings.limit(200).withColumn("category_id", (F.col("item_id") % 2).cast("int")).withColumn(
+        "description", F.when(F.col("category_id") == 0, "an anvil").otherwise("a canoe")
+    )
+    categories = spark.createDataFrame([(0, "tools"), (1, "boats")], "category_id int, category_name string")
+    asked = spark.createDataFrame([(1, " ", "anvil"), (2, None, "canoe")], "request_id long, title string, description string")
+    found = models.category_suggestion(rows, categories, asked).collect()
+    assert {r.request_id: r.suggested_category_id for r in found} == {1: 0, 2: 1}
