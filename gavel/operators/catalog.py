@@ -1,10 +1,8 @@
 """Catalog and wishlist reads over the item state.
 
 The item state is the output of ``settle_auctions``; these operators filter,
-count and rank it. Categories are a fixed, small list (one row per selectable
-category), so it is the only side broadcast by hint; every other join is
-left to the planner and adaptive execution, which broadcast a side only when
-its measured size is under the threshold.
+count and rank it. Joins are left to the planner and adaptive execution, which
+broadcast a side only when its measured size is under the threshold.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ def items_count_by_category(items: DataFrame, categories: DataFrame) -> DataFram
     """Available items per category; categories without any show 0."""
     counts = available_items(items).groupBy("category_id").agg(F.count("*").alias("n"))
     return (
-        F.broadcast(categories.select("category_id", "category_name"))
+        categories.select("category_id", "category_name")
         .join(counts, "category_id", "left")
         .select("category_id", "category_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_available"))
     )
@@ -44,7 +42,7 @@ def items_by_category(items: DataFrame, categories: DataFrame, names: DataFrame
         cats = cats.join(names.select("category_name").distinct(), "category_name", "left_semi")
     return (
         available_items_with_title(items)
-        .join(F.broadcast(cats), "category_id", "inner")
+        .join(cats, "category_id", "inner")
         .select(
             "category_name", "item_id", "title", "seller_id", "starting_price", "buy_now_price", "max_bid",
             "closed_at",
@@ -79,6 +77,23 @@ def user_wishlist(wishlist: DataFrame, users: DataFrame, listings: DataFrame, it
     )
 
 
+def auction_watchers(
+    wishlist: DataFrame, users: DataFrame, items: DataFrame, bids: DataFrame, as_of=DEFAULT_AS_OF
+) -> DataFrame:
+    """Per open auction, the users who wished for it and never bid on it.
+
+    Any bid by ``as_of`` rules a user out, whatever became of it.
+    """
+    by_now = ts_lit(as_of)
+    bidders = bids.filter(F.col("bid_at") <= by_now).select("item_id", F.col("bidder_id").alias("user_id"))
+    wished = wishlist_pairs(wishlist.filter(F.col("added_at") <= by_now)).join(users.select("user_id"), "user_id", "left_semi")
+    return (
+        wished.join(items.filter(F.col("outcome") == "open").select("item_id", "closed_at"), "item_id")
+        .join(bidders, ["item_id", "user_id"], "left_anti")
+        .select("item_id", "user_id", "first_added_at", "closed_at")
+    )
+
+
 def closing_soon_alerts(
     wishlist: DataFrame, users: DataFrame, items: DataFrame, as_of=DEFAULT_AS_OF, horizon_hours: float = 24
 ) -> DataFrame:
@@ -196,6 +211,11 @@ def user_wishlist_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Da
     return user_wishlist(t.wishlist, t.users, t.listings, s.items)
 
 
+def auction_watchers_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    s = MarketState(spark, root, as_of)
+    return auction_watchers(s.tables.wishlist, s.tables.users, s.items, s.tables.bids, as_of)
+
+
 def closing_soon_alerts_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, horizon_hours: float = 24):
     s = MarketState(spark, root, as_of)
     return closing_soon_alerts(s.tables.wishlist, s.tables.users, s.items, as_of, horizon_hours)

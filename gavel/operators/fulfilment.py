@@ -134,6 +134,20 @@ def fulfilment_durations(orders: DataFrame) -> DataFrame:
     )
 
 
+def seller_response_times(orders: DataFrame) -> DataFrame:
+    """Per seller and month of sale, the hours from sale to confirmed shipping.
+    The median is one of these times: at least half the orders took no longer."""
+    shipped = orders.filter(F.col("status") == "finalized").select(
+        "seller_id", utc_month("created_at").alias("month"), hours_between("created_at", "finalized_at").alias("hours")
+    )
+    return shipped.groupBy("seller_id", "month").agg(
+        F.count("*").alias("n_shipped"),
+        F.avg("hours").alias("avg_hours"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").alias("median_hours"),
+        F.max("hours").alias("max_hours"),
+    )
+
+
 def overdue_orders(orders: DataFrame, as_of=DEFAULT_AS_OF, pay_days: int = 7, ship_days: int = 10) -> DataFrame:
     """Orders waiting longer than allowed for payment or for shipping."""
     as_of_ts = ts_lit(as_of)
@@ -224,6 +238,10 @@ def fulfilment_durations_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF
     return fulfilment_durations(MarketState(spark, root, as_of).orders)
 
 
+def seller_response_times_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return seller_response_times(MarketState(spark, root, as_of).orders)
+
+
 def overdue_orders_job(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF, pay_days: int = 7, ship_days: int = 10):
     return overdue_orders(MarketState(spark, root, as_of).orders, as_of, pay_days, ship_days)
 

@@ -29,7 +29,7 @@ def listing_statuses(
     already listed, or an earlier passing request for the same item id), ok.
     """
     sellers = users.select(F.col("user_id").alias("seller_id"), F.lit(True).alias("_seller"))
-    cats = F.broadcast(categories.select("category_id", F.lit(True).alias("_category")))
+    cats = categories.select("category_id", F.lit(True).alias("_category"))
     listed = listings.select("item_id", F.lit(True).alias("_listed"))
     j = (
         requests.join(sellers, "seller_id", "left")

@@ -160,13 +160,11 @@ def _row(kind, item, **kw):
     return out
 
 
-def output_rows(rows: list) -> pd.DataFrame:
+def output_rows(rows: list[dict]) -> pd.DataFrame:
     """Rows of the output schema; its longs stay whole numbers beside nulls."""
-    columns = {
-        field.name: pd.array(values, dtype="Int64") if field.dataType == LongType() else list(values)
-        for field, values in zip(OUTPUT_SCHEMA.fields, zip(*rows))
-    }
-    return pd.DataFrame(columns)
+    columns = {field.name: [row.get(field.name) for row in rows] for field in OUTPUT_SCHEMA.fields}
+    longs = {field.name for field in OUTPUT_SCHEMA.fields if field.dataType == LongType()}
+    return pd.DataFrame({name: pd.array(x, dtype="Int64") if name in longs else x for name, x in columns.items()})
 
 
 def track_auction(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
