@@ -85,18 +85,25 @@ def may_link(n: int, a: bytes, m: int, b: bytes, percent: int) -> bool:
     return (100 + percent) * max(bits.bit_count(), abs(n - m)) <= (100 - percent) * (n + m)
 
 
-def possible_links(sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+def possible_links(
+    sizes: np.ndarray, sketches: list[bytes], labels: np.ndarray, percent: int, nearest: bool
+) -> Iterator[tuple[int, int, int]]:
     """Pairs of places with different labels whose sizes and sketches leave it
-    open that the sets are similar. Longer sketches are folded to the shortest."""
+    open that the sets are similar, and by how much they differ at least. With
+    ``nearest`` each place has one pair at most. Longer sketches are folded to
+    the shortest."""
     shortest = min(map(len, sketches))
     folded = [np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, shortest // 8)) for x in sketches]
     bits = np.stack(folded)
-    for i in range(len(sizes) - 1):
-        differ = np.bitwise_count(bits[i + 1 :] ^ bits[i]).sum(axis=1, dtype=np.int64)
-        differ = np.maximum(differ, np.abs(sizes[i + 1 :] - sizes[i]))
-        possible = (100 + percent) * differ <= (100 - percent) * (sizes[i + 1 :] + sizes[i])
-        for j in np.flatnonzero(possible & (labels[i + 1 :] != labels[i])):
-            yield i, i + 1 + int(j)
+    for i in range(len(sizes)):
+        start = 0 if nearest else i + 1
+        differ = np.bitwise_count(bits[start:] ^ bits[i]).sum(axis=1, dtype=np.int64)
+        differ = np.maximum(differ, np.abs(sizes[start:] - sizes[i]))
+        possible = (100 + percent) * differ <= (100 - percent) * (sizes[start:] + sizes[i])
+        found = np.flatnonzero(possible & (labels[start:] != labels[i]))
+        if nearest and found.size:
+            found = found[[differ[found].argmin()]]
+        yield from ((i, start + int(j), int(differ[j])) for j in found)
 
 
 def _describe(docs: DataFrame, size: int) -> DataFrame:
@@ -200,10 +207,11 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     possible = stored(_possible(pairs, examples, percent), "leader-pairs")
     links = stored(_linked(possible, texts, size, percent), "leader-links")
     groups = stored(connected_components(links), "groups")
-    open_pairs = stored(_open_pairs(lists, examples, groups, percent), "open-pairs")
-    more = stored(_linked(open_pairs, texts, size, percent), "member-links")
-    if not more.isEmpty():
-        groups = stored(connected_components(links.union(more)), "groups")
+    # Most groups that belong together are joined by each set's nearest from
+    # another group. Then few pairs are left for the pass over all open ones.
+    for nearest in (True, False):
+        open_pairs = stored(_open_pairs(lists, examples, groups, percent, nearest), "open-pairs")
+        groups = _merged(groups, stored(_linked(open_pairs, texts, size, percent), "member-links"))
 
     labelled = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "doc_id", "n", F.when(F.col("n") > 0, F.coalesce("label", "set_id")).alias("label")
@@ -214,9 +222,24 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _open_pairs(lists: DataFrame, examples: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (``node, label``) after joining those that ``links`` connect."""
+    if links.isEmpty():
+        return groups
+    ends = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
+    alone = ends.join(groups, "node", "left_anti").select("node", F.col("node").alias("label"))
+    known = stored(groups.union(alone), "groups")
+    a, b = (known.select(F.col("node").alias(x), F.col("label").alias(f"{x}_label")) for x in ("src", "dst"))
+    between = links.join(a, "src").join(b, "dst").where("src_label <> dst_label")
+    edges = stored(between.select(F.least("src_label", "dst_label").alias("src"), F.greatest("src_label", "dst_label").alias("dst")).distinct(), "group-links")
+    joined = connected_components(edges).select(F.col("node").alias("label"), F.col("label").alias("new"))
+    return stored(known.join(joined, "label", "left").select("node", F.coalesce("new", "label").alias("label")), "groups")
+
+
+def _open_pairs(lists: DataFrame, examples: DataFrame, groups: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs in one list that the leaders' links leave open: from different
-    groups, and not too different by their sketches."""
+    groups, and not too different by their sketches. With ``nearest`` only the
+    least different one of each set."""
     labels = groups.select(F.col("node").alias("set_id"), "label")
     entries = lists.select("key", "set_id").union(lists.select("key", "leader")).distinct()
     known = entries.join(labels, "set_id", "left").select("key", "set_id", F.coalesce("label", "set_id").alias("label"))
@@ -227,18 +250,22 @@ def _open_pairs(lists: DataFrame, examples: DataFrame, groups: DataFrame, percen
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         entries = (row for batch in batches for row in batch.itertuples(index=False))
-        found: set[tuple[int, int]] = set()
+        found: set[tuple[int, int, int]] = set()
         for _, group in groupby(entries, key=lambda row: row.key):
             rows = list(group)
             ids, sizes, labels = (np.array([getattr(row, x) for row in rows], np.int64) for x in ("set_id", "n", "label"))
-            found.update((int(ids[i]), int(ids[j])) for i, j in possible_links(sizes, [row.sketch for row in rows], labels, percent))
+            pairs = possible_links(sizes, [row.sketch for row in rows], labels, percent, nearest)
+            found.update((int(ids[i]), int(ids[j]), differ) for i, j, differ in pairs)
             if len(found) > 100_000:
-                yield pd.DataFrame(list(found), columns=["src", "dst"], dtype="int64")
+                yield pd.DataFrame(list(found), columns=["src", "dst", "differ"], dtype="int64")
                 found = set()
-        yield pd.DataFrame(list(found), columns=["src", "dst"], dtype="int64")
+        yield pd.DataFrame(list(found), columns=["src", "dst", "differ"], dtype="int64")
 
     ordered = rows.repartition("key").sortWithinPartitions("key", "set_id")
-    return ordered.mapInPandas(compare, "src long, dst long").distinct()
+    pairs = ordered.mapInPandas(compare, "src long, dst long, differ long")
+    if nearest:
+        return pairs.groupBy("src").agg(F.min_by("dst", F.struct("differ", "dst")).alias("dst"))
+    return pairs.select("src", "dst").distinct()
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
