@@ -148,15 +148,6 @@ def reported_users_job(spark: SparkSession, root: str, min_reporters: int = 3) -
     return reported_users(accepted_reports(t.report_requests, t.users), min_reporters)
 
 
-def write_intake(statuses: DataFrame, accepted: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write accepted rows to their table and rejected requests with their status.
-
-    Both are replaced as a whole, so a rerun over the same requests gives
-    the same tables."""
-    accepted.write.mode("overwrite").parquet(accepted_path)
-    statuses.filter(F.col("status") != "ok").write.mode("overwrite").parquet(rejected_path)
-
-
 # ------------------------------------------------------------- reference SQL
 
 ACCEPT_LISTINGS_SQL = r"""
