@@ -161,6 +161,16 @@ def test_classifier_on_held_out_labels(spark):
     assert sum(r.kept == (r.doc_id % 3 > 0) for r in got) >= 0.95 * len(got)
 
 
+def test_classifier_learns_telling_words(spark):
+    # Made up: every fourth text has an insult that the labels call toxic.
+    texts = [" ".join(f"{w}{i}" for w in "some plain words about this or that".split()) + (" Nitwit!" if i % 4 == 0 else ".") for i in range(200)]
+    frame = spark.createDataFrame([(i, text, "en", "s") for i, text in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(120)] + [(5, 1, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    assert quality_classifier.telling_words(quality_classifier.training_sample(frame, labels)) == ["nitwit"]
+    got = quality_classifier.score_documents(frame, labels).where("doc_id >= 120").collect()
+    assert all(r.kept == (r.doc_id % 4 > 0) for r in got)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
