@@ -7,7 +7,8 @@ text falls into runs of windows with one smallest gram, about one run per 80
 bytes for windows of 200 bytes, and only runs whose gram occurs again can hold
 a repeat. Those that are equal as a whole are settled by counting. For the
 rest the run's content is sent, grouped by gram, to a solver that compares
-suffixes exactly.
+suffixes exactly. Only for the few grams with too many different runs for one
+solver are the windows themselves counted.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ PIECE = 1 << 20
 #: Shared grams (8 bytes each) up to which every executor gets a copy; more are
 #: joined by shuffling.
 MAX_BROADCAST_GRAMS = 4_000_000
-#: Runs of one gram that are compared in one piece. Of more, each goes to two
-#: groups by longer stretches before and after the gram.
+#: Different runs of one gram that a solver compares. Of a gram with more, all
+#: windows are counted instead, which needs no place that holds them together.
 MAX_GROUP = 20_000
 
 FACTOR = 0x9E3779B97F4A7C15
@@ -169,9 +170,51 @@ def _runs(docs: DataFrame, unit: Unit) -> DataFrame:
     return docs.where("text is not null").select("doc_id", "text").mapInPandas(scan, RUN_SCHEMA)
 
 
+def _counted_windows(docs: DataFrame, unit: Unit, grams: list[int], earlier_only: bool) -> DataFrame:
+    """The repeated windows among those whose smallest gram is in ``grams``,
+    as stretches ``doc_id, start, stop``."""
+    wanted = np.array(grams, np.int64).view(np.uint64)
+    columns = ["gram", "content", "doc_id", "at"]
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found: list[tuple[np.ndarray, ...]] = []
+        held = 0
+        for doc_id, text in (row for batch in batches for row in batch.itertuples(index=False)):
+            values = unit.values(text.encode())
+            for at in range(0, len(values) - unit.window + 1, PIECE):
+                piece = values[at : at + PIECE + unit.window - 1]
+                gram, _, first, last, *_ = runs_of(piece, unit.window, unit.gram)
+                smallest = np.repeat(gram, last - first + 1)
+                starts = np.flatnonzero(np.isin(smallest, wanted))
+                if len(starts):
+                    content = stretch_hashes(piece, starts, starts + unit.window)
+                    found.append((smallest[starts].view(np.int64), content.view(np.int64), np.full(len(starts), doc_id, np.int64), starts + at))
+                    held += len(starts)
+                if held > PIECE:
+                    yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
+                    found, held = [], 0
+        if found:
+            yield pd.DataFrame(dict(zip(columns, map(np.concatenate, zip(*found)))))
+
+    def join_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                doc_id, at = batch.sort_values(["doc_id", "at"]).to_numpy().T
+                first = np.flatnonzero(np.concatenate([[True], (np.diff(doc_id) != 0) | (np.diff(at) > 1)]))
+                last = np.concatenate([first[1:], [len(at)]]) - 1
+                yield pd.DataFrame({"doc_id": doc_id[first], "start": at[first], "stop": at[last] + unit.window})
+
+    windows = docs.where("text is not null").select("doc_id", "text").mapInPandas(scan, "gram long, content long, doc_id long, at long")
+    counts = windows.groupBy("gram", "content").agg(F.count("*").alias("n"), F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+    repeats = stored(counts.where("first_doc < last_doc" if earlier_only else "n > 1").select("gram", "content", "first_doc"), "repeated-windows")
+    found = windows.join(repeats, ["gram", "content"])
+    if earlier_only:
+        found = found.where("doc_id > first_doc")
+    return found.select("doc_id", "at").mapInPandas(join_up, "doc_id long, start long, stop long")
+
+
 def _suffixes(witnesses: DataFrame, docs: DataFrame, unit: Unit) -> DataFrame:
-    """The content of runs, a row each; two for runs of very frequent grams."""
-    half = unit.window // 2
+    """The content of runs, a row each."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -180,18 +223,11 @@ def _suffixes(witnesses: DataFrame, docs: DataFrame, unit: Unit) -> DataFrame:
                 content = unit.content(text.encode())
                 for run in runs:
                     first, stop, place = run["first"], run["last"] + unit.window, run["place"]
-                    data = content[first:stop].tobytes()
-                    row = (run["gram"], doc_id, first, place - first, run["n"], data)
-                    if run["many"]:
-                        at = (place - first) * unit.width
-                        rows.append((*row, data[at : at + half * unit.width]))
-                        rows.append((*row, data[max(0, at - half * unit.width) : at] + b"<"))
-                    else:
-                        rows.append((*row, b""))
-            yield pd.DataFrame(rows, columns=["gram", "doc_id", "first", "place", "n", "data", "part"])
-
-    by_doc = witnesses.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last", "place", "n", "many")).alias("runs"))
-    schema = "gram long, doc_id long, first long, place long, n long, data binary, part binary"
+                    rows.append((run["gram"], doc_id, first, place - first, run["n"], content[first:stop].tobytes()))
+            yield pd.DataFrame(rows, columns=["gram", "doc_id", "first", "place", "n", "data"])
+
+    by_doc = witnesses.groupBy("doc_id").agg(F.collect_list(F.struct("gram", "first", "last", "place", "n")).alias("runs"))
+    schema = "gram long, doc_id long, first long, place long, n long, data binary"
     return docs.select("doc_id", "text").join(by_doc, "doc_id").mapInPandas(cut, schema)
 
 
@@ -213,29 +249,33 @@ def repeated_spans(docs: DataFrame, unit: Unit, earlier_only: bool, solve: Calla
     kinds = stored(kinds.select("gram", "run", "n", "w.*", "again"), "run-kinds")
     repeats = kinds.where("n > 1").select("gram", "run", "n", F.col("doc_id").alias("first_doc"), F.col("first").alias("first_at"))
     whole = shared.join(repeats, ["gram", "run"])
-    mixed = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("again").alias("any_again")).where("kinds > 1 or any_again")
+    by_gram = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("again").alias("any_again"))
+    # At most one in MAX_GROUP runs can add a gram to this list.
+    frequent = [row.gram for row in by_gram.where(F.col("kinds") > MAX_GROUP).select("gram").collect()]
+    mixed = by_gram.where("kinds > 1 or any_again").where(F.col("kinds") <= MAX_GROUP)
     examples = kinds.select("gram", "n", "doc_id", "first", "last", "place")
     if earlier_only:
         # A document may have the same run twice; neither place settles the other.
         twice = whole.where("doc_id = first_doc and first <> first_at")
         examples = examples.unionByName(twice.select(*examples.columns))
         whole = whole.where("doc_id > first_doc")
-    witnesses = examples.join(mixed.select("gram", (F.col("kinds") > MAX_GROUP).alias("many")), "gram")
+    witnesses = examples.join(mixed.select("gram"), "gram")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = (row for batch in batches for row in batch.itertuples(index=False))
         found = []
-        for _, group in groupby(rows, key=lambda row: (row.gram, row.part)):
+        for _, group in groupby(rows, key=lambda row: row.gram):
             found.extend(solve([suffix for row in group for suffix in _occurrences(row, unit)]))
             if len(found) > 100_000:
                 yield pd.DataFrame(found, columns=["doc_id", "start", "stop"])
                 found = []
         yield pd.DataFrame(found, columns=["doc_id", "start", "stop"])
 
-    suffixes = _suffixes(witnesses, docs, unit).repartition("gram", "part").sortWithinPartitions("gram", "part")
+    suffixes = _suffixes(witnesses, docs, unit).repartition("gram").sortWithinPartitions("gram")
     partly = suffixes.mapInPandas(compare, "doc_id long, start long, stop long")
 
-    return partly.unionByName(whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + unit.window).alias("stop")))
+    spans = partly.unionByName(whole.select("doc_id", F.col("first").alias("start"), (F.col("last") + unit.window).alias("stop")))
+    return spans.unionByName(_counted_windows(docs, unit, frequent, earlier_only)) if frequent else spans
 
 
 def _occurrences(row: tuple, unit: Unit) -> Iterator[Suffix]:

@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from gavel.llm import (
     substring_dedup,
     suffix_array_dedup,
     warc,
+    windows,
 )
 from gavel.llm.chat_template import Controls, TemplateError, compile_template
 
@@ -90,6 +92,40 @@ def test_repeated_words(docs):
         assert row.kept == " ".join(x for k, x in enumerate(w) if k not in gone)
 
 
+def check_repeats(docs, texts):
+    """Both operators against a count of all windows."""
+    data = [text.encode() for text in texts]
+    starts = Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))
+    for row in suffix_array_dedup.remove_repeated_bytes(docs).collect():
+        d = data[row.doc_id]
+        gone = {k for i in range(len(d) - 199) if starts[d[i : i + 200]] > 1 for k in range(i, i + 200)}
+        assert bytes(row.kept) == bytes(b for k, b in enumerate(d) if k not in gone)
+    first = {}
+    for i, text in enumerate(texts):
+        for j in range(len(words(text)) - 49):
+            first.setdefault(tuple(words(text)[j : j + 50]), i)
+    for row in substring_dedup.remove_repeated_words(docs).collect():
+        w = words(texts[row.doc_id])
+        gone = {k for i in range(len(w) - 49) if first[tuple(w[i : i + 50])] < row.doc_id for k in range(i, i + 50)}
+        assert row.kept == " ".join(x for k, x in enumerate(w) if k not in gone)
+
+
+def smallest_padding(unit, paddings):
+    """The padding that windows are most likely grouped by."""
+    return min(paddings, key=lambda pad: windows.stretch_hashes(unit.values(pad.encode())[: unit.gram], np.array([0]), np.array([unit.gram]))[0])
+
+
+def test_repeats_at_frequent_grams(spark, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_GROUP", 1)
+    # Made up: padding of different length before equal rows, so that a gram repeats inside a window.
+    word = smallest_padding(substring_dedup.WORDS, [f"x{i} " * 8 for i in range(2000)]).split()[0]
+    row = " ".join(f"y{k}" for k in range(40))
+    texts = [" ".join([f"a{i}b{k}" for k in range(30)] + [word] * (10 + 4 * i) + [row, f"end{i}"]) for i in range(3)]
+    sign = smallest_padding(suffix_array_dedup.BYTES, [(chr(a) + chr(b)) * 16 for a in range(33, 127) for b in range(33, 127)])[:2]
+    texts += [" ".join(f"c{i}d{k}" for k in range(30)) + sign * (25 + 10 * i) + row[:152] + f"end{i}" * 9 for i in range(3)]
+    check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
+
+
 def test_similar_groups(docs):
     sets = [shingles(text, 4) for text in TEXTS]
     group = list(range(len(sets)))
