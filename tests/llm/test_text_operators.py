@@ -126,6 +126,22 @@ def test_repeats_at_frequent_grams(spark, monkeypatch):
     check_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), texts)
 
 
+def test_solver_groups_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(windows, "MAX_GROUP", 5)
+    # Made up: one passage in every text, with different words around it.
+    texts = [" ".join([f"a{i}b{k}" for k in range(60)] + [f"p{k}" for k in range(70)] + [f"c{i}d{k}" for k in range(60)]) for i in range(40)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def solve(suffixes):
+        assert len({(suffix.before, suffix.after) for suffix in suffixes}) <= 5
+        return substring_dedup.repeats_of_earlier(suffixes)
+
+    covered = {}
+    for row in windows.repeated_spans(frame, substring_dedup.WORDS, True, solve).collect():
+        covered.setdefault(row.doc_id, set()).update(range(row.start, row.stop))
+    assert covered == {i: set(range(60, 130)) for i in range(1, 40)}
+
+
 def test_similar_groups(docs):
     sets = [shingles(text, 4) for text in TEXTS]
     group = list(range(len(sets)))
