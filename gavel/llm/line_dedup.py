@@ -1,10 +1,11 @@
 """Delete blocks of lines that an earlier document has.
 
-A line that several documents have points from each later one to the first.
-So a document is compared with few others however common its lines are. The
-two are aligned by patience diff: lines found once in both anchor the
-alignment, and blocks grow around them. Blocks long enough to be more than a
-stock phrase are deleted from the later document.
+Blocks long enough to be more than a stock phrase are deleted from the later
+document. Every such block is made up of shortest runs of lines that are long
+enough, and each of these points to the first document that has it. So a
+document is compared with few others however common its lines are, and none
+of its blocks is left without a partner. The two are aligned by patience diff:
+lines found once in both anchor the alignment, and blocks grow around them.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gavel.llm.text import exploded, stored, words_of
+from gavel.llm.text import stored, words_of
+from gavel.llm.windows import stretch_hashes
 
 #: Words that an aligned block must have to be deleted.
 MIN_BLOCK_WORDS = 20
@@ -33,6 +36,35 @@ def line_table(docs: DataFrame) -> DataFrame:
     return with_counts.select("doc_id", hashes.alias("hashes"), "n_words")
 
 
+def shortest_runs(table: DataFrame, min_words: int) -> DataFrame:
+    """The runs of lines with ``min_words`` words that have fewer without their
+    last or without their first line: ``doc_id``, the hash ``run`` of the
+    content, and the places ``start`` and ``last``. Any longer block is covered
+    by those inside it."""
+
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            sizes = batch["hashes"].map(len).to_numpy()
+            owner, offsets = np.repeat(np.arange(len(batch)), sizes), np.cumsum(sizes) - sizes
+            hashes, words = np.concatenate(batch["hashes"].tolist()), np.concatenate(batch["n_words"].tolist()).astype(np.int64)
+            worded = np.flatnonzero(words)
+            ends = np.cumsum(words[worded])
+            begins, each = ends - words[worded], np.arange(len(worded))
+            starts = np.concatenate([each, np.searchsorted(begins, ends - min_words, "right") - 1])
+            lasts = np.concatenate([np.searchsorted(ends, begins + min_words), each])
+            inside = (starts >= 0) & (lasts < len(worded))
+            start, last = (worded[i] for i in np.divmod(np.unique(starts[inside] * len(worded) + lasts[inside]), max(1, len(worded))))
+            whole = owner[start] == owner[last]
+            start, last = start[whole], last[whole]
+            run = stretch_hashes(hashes.view(np.uint64), start, last + 1).view(np.int64)
+            of, offset = owner[start], offsets[owner[start]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[of], "run": run, "start": start - offset, "last": last - offset})
+
+    return table.where("doc_id is not null").select("doc_id", "hashes", "n_words").mapInPandas(scan, "doc_id long, run long, start int, last int")
+
+
 def _anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
     """The longest increasing matching of lines that occur once in either range."""
     once_a, once_b = Counter(a[a0:a1]), Counter(b[b0:b1])
@@ -78,9 +110,9 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
     ``doc_id``, ``deleted``, the places of those lines, and ``emptied``, true
     if no other line has a word."""
     table = stored(line_table(docs), "lines")
-    lines = table.select("doc_id", exploded("hashes").alias("line")).where("line <> 0")
-    firsts = lines.groupBy("line").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    pairs = lines.join(firsts, "line").where("doc_id > first_id").select("doc_id", "first_id").distinct()
+    runs = shortest_runs(table, min_block_words)
+    firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    pairs = runs.join(firsts, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct()
     earlier = table.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

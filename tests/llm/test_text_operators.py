@@ -167,6 +167,18 @@ def test_lines(docs):
     assert line_dedup.patience_blocks([1, 2, 3, 9, 4], [7, 1, 2, 3, 4]) == [(0, 3), (4, 5)]
 
 
+def lines_left(spark, texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {row.doc_id: row.text for row in line_dedup.dedup_lines(frame).collect()}
+
+
+def test_block_of_lines_first_seen_apart(spark):
+    a, b, c = (" ".join(f"{name}{k}" for k in range(n)) for name, n in (("a", 8), ("b", 12), ("c", 5)))
+    # Each line is older than the first document that holds them together.
+    texts = [f"{a}\nsome", f"{b}\nother", f"{c}\nwords", f"{a}\n{b}", f"{a}\n{b}\n{c}", f"top\n{a}\n{b}\n{c}\nend"]
+    assert lines_left(spark, texts) == dict(enumerate(texts[:4])) | {4: c, 5: "top\nend"}
+
+
 def test_archives(spark, tmp_path):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     pages = [(4, "u", html), (2, None, html), (3, "a\r\nb", None), (5, "u", "x"), (6, "u", "x"), (7, "u", "é" * 300_000), (7, "u", "é" * 300_000)]
