@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,34 @@ def test_wishlist_recommendations(spark):
     assert len(rows) == 10 * s.tables.users.count()
 
 
+def test_recommendations_are_the_best_open_items(spark, monkeypatch):
+    """Of all open items a user has not seen, none left out scores higher."""
+    monkeypatch.setattr(models, "USER_BLOCK", 7)
+    monkeypatch.setattr(models, "ITEM_BLOCK", 16)
+    rng = np.random.default_rng(3)
+    tastes, traits = rng.random((30, 4)), rng.random((80, 4))
+    seen = {(u, i) for u in range(30) for i in np.argsort(-tastes[u] @ traits.T)[: u % 9].tolist()}
+    users = spark.createDataFrame([(u, row.tolist()) for u, row in enumerate(tastes)], "user_id long, features array<float>")
+    items = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(traits)], "item_id long, features array<float>")
+    found = models.best_unseen(users, items, spark.createDataFrame(sorted(seen), "user_id long, item_id long"), 5).collect()
+    for u in range(30):
+        best = sorted((r for r in found if r.user_id == u), key=lambda r: -r.score)[:5]
+        assert [r.item_id for r in best] == [i for i in np.argsort(-tastes[u] @ traits.T).tolist() if (u, i) not in seen][:5]
+
+
+def test_similar_taste_beats_popularity(spark):
+    # Made up: two circles of users; the first has many closed auctions that fit it better than the open one.
+    closed, fitting, popular = range(100, 180), 1, 2
+    wishes = [(u, i) for u in range(20) for i in closed if (u + i) % 4] + [(u, fitting) for u in range(1, 8)]
+    wishes += [(u, popular) for u in range(20, 60)] + [(u, i) for u in range(20, 60) for i in range(200, 220) if (u + i) % 3]
+    wishlist = spark.createDataFrame(wishes, "user_id long, item_id long")
+    items = spark.createDataFrame([(i, "open" if i < 100 else "unsold") for i in {i for _, i in wishes}], "item_id long, outcome string")
+    users = spark.createDataFrame([(u,) for u in range(60)], "user_id long")
+    bids = MarketState(spark, sf_dir("sf0.001")).audited.limit(0)
+    got = models.wishlist_recommendations(wishlist, bids, items, users, k=1).where("user_id = 0").collect()
+    assert [(r.item_id, r.score > 0) for r in got] == [(fitting, True)]
+
+
 def test_bid_anomaly_scores(spark):
     from gavel.operators import anomalies
 
