@@ -6,6 +6,8 @@ enough, and each of these points to the first document that has it. So a
 document is compared with few others however common its lines are, and none
 of its blocks is left without a partner. The two are aligned by patience diff:
 lines found once in both anchor the alignment, and blocks grow around them.
+Runs that it cannot reach, because their lines repeat or their order changed,
+are deleted as well.
 """
 
 from __future__ import annotations
@@ -112,7 +114,9 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
     table = stored(line_table(docs), "lines")
     runs = shortest_runs(table, min_block_words)
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    pairs = runs.join(firsts, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct()
+    links = runs.join(firsts, "run").where("doc_id > first_id").select("doc_id", "first_id", "start", "last")
+    links = stored(links, "repeated-runs")
+    pairs = links.select("doc_id", "first_id").distinct()
     earlier = table.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -125,7 +129,7 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
             yield pd.DataFrame(rows, columns=["doc_id", "start", "last"])
 
     aligned = pairs.join(table, "doc_id").join(earlier, "first_id").select("doc_id", "hashes", "n_words", "first_hashes")
-    blocks = aligned.mapInPandas(align, "doc_id long, start int, last int").distinct()
+    blocks = aligned.mapInPandas(align, "doc_id long, start int, last int").unionByName(links.drop("first_id")).distinct()
     places = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "last"))))
     by_doc = blocks.groupBy("doc_id").agg(places.alias("deleted")).join(table, "doc_id")
     with_words = F.filter(F.transform("n_words", lambda n, i: F.when(n > 0, i)), lambda i: i.isNotNull())

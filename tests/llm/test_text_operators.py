@@ -179,6 +179,12 @@ def test_block_of_lines_first_seen_apart(spark):
     assert lines_left(spark, texts) == dict(enumerate(texts[:4])) | {4: c, 5: "top\nend"}
 
 
+def test_blocks_of_repeated_or_moved_lines(spark):
+    a, b, c, d = (" ".join(f"{name}{k}" for k in range(12)) for name in "abcd")
+    texts = [f"{a}\n{a}\n{b}\n{b}", f"{a}\n{a}\n{b}\n{b}", f"{c}\n{d}\nmid\n{d}\n{a}", f"{d}\n{a}\nnew\n{c}\n{d}\nold\n{c}\n{d}"]
+    assert lines_left(spark, texts) == {0: texts[0], 2: texts[2], 3: "new\nold"}
+
+
 def test_archives(spark, tmp_path):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     pages = [(4, "u", html), (2, None, html), (3, "a\r\nb", None), (5, "u", "x"), (6, "u", "x"), (7, "u", "é" * 300_000), (7, "u", "é" * 300_000)]
