@@ -30,7 +30,9 @@ from gavel.session import fresh_work_path
 #: Ids in a block. A multiple of eight, so that a block ends with a byte.
 BLOCK_IDS = 65_536
 #: Bytes of text that make up a file.
-FILE_TEXT_BYTES = 128_000_000
+FILE_TEXT_BYTES = 64_000_000
+#: Characters of text that are encoded together.
+GROUP_CHARS = 1_000_000
 #: The id behind each document's last one.
 END_ID = 0
 MAGIC = b"GTOK"
@@ -50,7 +52,7 @@ class Encoder:
     different part is encoded once and remembered. Others get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -62,19 +64,25 @@ class Encoder:
         self.special = [str(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.by_parts = splits and self.tokenizer.normalizer is None
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def encode(self, text: str) -> bytes:
-        if not self.by_parts or any(token in text for token in self.special):
-            return self._encode([text])[0]
-        parts = STRETCH.findall(text)
+    def _learn(self, parts: list[str]) -> None:
+        """Encode parts of texts in one call, and remember the ids of each."""
+        encoding = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        cuts = (4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(parts) + 1))).tolist()
+        self.ids.update((part, ids[start:stop]) for part, start, stop in zip(parts, cuts, cuts[1:], strict=False))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [not self.by_parts or any(token in text for token in self.special) for text in texts]
+        parts = [[] if as_whole else STRETCH.findall(text) for text, as_whole in zip(texts, whole, strict=True)]
         if len(self.ids) > self.remembered:
             self.ids.clear()
-        new = list(set(parts) - self.ids.keys())
-        self.ids.update(zip(new, self._encode(new), strict=True))
-        return b"".join(map(self.ids.__getitem__, parts))
+        if new := [part for part in set().union(*parts) if part not in self.ids]:
+            self._learn(new)
+        ids = self.ids.__getitem__
+        return [self._whole(text) if as_whole else b"".join(map(ids, own)) for text, as_whole, own in zip(texts, whole, parts, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -100,6 +108,20 @@ def unpack(data: np.ndarray, n: int, bits: int) -> np.ndarray:
     return np.packbits(wide).view(">u4").astype("<u4")
 
 
+def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, str]]]:
+    """Documents in groups of ``GROUP_CHARS`` characters; a longer text is one of its own."""
+    group, n_chars = [], 0
+    for batch in batches:
+        for doc_id, text in zip(*batch.columns, strict=True):
+            group.append((doc_id.as_py(), text.as_py()))
+            n_chars += len(group[-1][1])
+            if n_chars > GROUP_CHARS:
+                yield group
+                group, n_chars = [], 0
+    if group:
+        yield group
+
+
 class TokenFile:
     """A file's documents and ids. ``data`` is an array of its bytes, which may
     be a ``numpy.memmap``: only the index and the ids asked for are read."""
@@ -165,19 +187,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
         def row(data: bytes) -> pa.RecordBatch:
             return pa.record_batch([pa.array([data], pa.binary())], ["block"])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.frombuffer(encode.encode(text.as_py()) + end, "<u4")
+        for group in groups(batches):
+            for (doc_id, _), data in zip(group, encode.encode([text for _, text in group]), strict=True):
+                ids = np.frombuffer(data + end, "<u4")
                 n_ids += len(ids)
                 doc_ids.append(doc_id)
                 ends.append(n_ids)
                 held.append(ids)
                 n_held += len(ids)
-                if n_held >= BLOCK_IDS:
-                    ids = np.concatenate(held)
-                    whole = n_held // BLOCK_IDS * BLOCK_IDS
-                    yield from (packed(ids[at : at + BLOCK_IDS]) for at in range(0, whole, BLOCK_IDS))
-                    held, n_held = [ids[whole:]], n_held - whole
+            ids = np.concatenate(held)
+            whole = n_held // BLOCK_IDS * BLOCK_IDS
+            yield from (packed(ids[at : at + BLOCK_IDS]) for at in range(0, whole, BLOCK_IDS))
+            held, n_held = [ids[whole:]], n_held - whole
         if n_held:
             yield packed(np.concatenate(held))
         if doc_ids:

@@ -36,15 +36,17 @@ def test_parts_give_the_ids_of_the_whole(tokenizer):
     assert encoder.by_parts
     odd = "".join(chr(c) for c in range(1, 0x3400) if re.search(r"\s|\W", chr(c)))
     mixed = [f"a{x} {x}b{x}{x} 'S{x}1  {x}" for x in odd]
-    for text in [*(text or "" for text in TEXTS), *mixed]:
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected(tokenizer, text)[:-1], text
+    texts = [*(text or "" for text in TEXTS), *mixed]
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == expected(tokenizer, text)[:-1], text
 
 
 def test_other_tokenizers_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = Encoder(Path(path).read_text(encoding="utf-8"))
     ids = Tokenizer.from_file(path).encode("Some  Words here", add_special_tokens=False).ids
-    assert not encoder.by_parts and np.frombuffer(encoder.encode("Some  Words here"), "<u4").tolist() == ids
+    assert not encoder.by_parts and np.frombuffer(encoder.encode(["Some  Words here"])[0], "<u4").tolist() == ids
 
 
 @pytest.mark.parametrize("bits", [1, 5, 15, 16, 17, 32])
