@@ -1,12 +1,18 @@
 """Live auctions: leader changes as they happen, and each auction's result once it ends.
 
 Listings and bids arrive as streams; bids are placed in time by bid_at and
-may arrive out of order within the watermark delay. The bidding rule needs
-bids in (bid_at, bid_id) order, so each item keeps, in its state, its terms,
-the highest eligible amount so far, its leader, and the bids the watermark
-has not yet passed. Once the watermark passes a held bid no earlier bid can
-still arrive, so held bids are applied in order up to the watermark. An
-auction ends at its buy-now bid, or when the watermark passes closed_at;
+may arrive out of order within the watermark delay. Once the watermark passes
+a bid, no earlier one can still arrive, and the bid is final.
+
+Each item keeps in its state its terms, its leader, and the bids ahead of the
+watermark that would lead if nothing else arrived. A bid that an earlier
+eligible one equals or beats can never lead, whatever still comes, so it is
+dropped at once. What is left rises from bid to bid, so even an auction that
+draws a large share of all bids holds few. Bids that arrive before their
+listing wait for it until the watermark passes them; a listing that came
+later still would open after them.
+
+An auction ends at its buy-now bid, or when the watermark passes closed_at;
 its result is then emitted once and the item keeps only a small closed
 marker. Event-time timeouts wake an item when the watermark passes its
 oldest held bid or its closing time, even if no new rows arrive for it.
@@ -20,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,27 +44,20 @@ DEFAULT_DELAY = "4 days"
 NONE = -1
 
 EVENT_COLUMNS = [
-    "item_id", "kind", "event_time", "bid_id", "bidder_id", "amount_c", "bid_at_us", "known_bidder",
+    "item_id", "kind", "event_time", "bid_id", "bidder_id", "amount_c", "bid_at_us",
     "seller_id", "start_c", "buy_now_c", "listed_at_us", "closed_at_us",
 ]
 
+#: What an item keeps of its listing and of its bids.
+TERMS = ["seller_id", "start_c", "buy_now_c", "listed_at_us", "closed_at_us"]
+BID = ["bid_at_us", "bid_id", "bidder_id", "amount_c"]
+
 STATE_SCHEMA = StructType(
     [
-        StructField("listed", BooleanType()),
         StructField("done", BooleanType()),
-        StructField("seller_id", LongType()),
-        StructField("start_c", LongType()),
-        StructField("buy_now_c", LongType()),
-        StructField("listed_at_us", LongType()),
-        StructField("closed_at_us", LongType()),
-        StructField("prior_c", LongType()),
-        StructField("leader_id", LongType()),
-        StructField("leader_c", LongType()),
-        StructField("held_bid_id", ArrayType(LongType())),
-        StructField("held_bidder", ArrayType(LongType())),
-        StructField("held_amount_c", ArrayType(LongType())),
-        StructField("held_at_us", ArrayType(LongType())),
-        StructField("held_known", ArrayType(BooleanType())),
+        StructField("terms", ArrayType(LongType())),
+        StructField("leader", ArrayType(LongType())),
+        *[StructField(name, ArrayType(LongType())) for name in BID],
     ]
 )
 
@@ -83,11 +83,13 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
 
     ``listings`` and ``bids`` are streaming DataFrames with the raw columns;
     bids are checked against the static users table with a stream-static
-    join. Rows of ``bids`` with a null item_id are heartbeats: they only
-    move event time forward.
+    join, and those by unknown users or without a positive amount decide
+    nothing and are left out. Rows of ``bids`` with a null item_id are
+    heartbeats: they only move event time forward.
     """
     known = users.select(F.col("user_id").alias("bidder_id"), F.lit(True).alias("_known"))
-    b = bids.join(known, "bidder_id", "left").select(
+    counts = F.col("item_id").isNull() | (F.col("_known") & (F.col("amount") > 0))
+    b = bids.join(known, "bidder_id", "left").filter(counts).select(
         "item_id",
         F.when(F.col("item_id").isNull(), "tick").otherwise("bid").alias("kind"),
         F.col("bid_at").alias("event_time"),
@@ -95,7 +97,6 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
         "bidder_id",
         cents("amount").alias("amount_c"),
         micros("bid_at").alias("bid_at_us"),
-        F.coalesce(F.col("_known"), F.lit(False)).alias("known_bidder"),
         *[F.lit(None).cast("long").alias(c) for c in ("seller_id", "start_c", "buy_now_c", "listed_at_us", "closed_at_us")],
     )
     lst = listings.select(
@@ -103,7 +104,6 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
         F.lit("listing").alias("kind"),
         F.col("listed_at").alias("event_time"),
         *[F.lit(None).cast("long").alias(c) for c in ("bid_id", "bidder_id", "amount_c", "bid_at_us")],
-        F.lit(None).cast("boolean").alias("known_bidder"),
         "seller_id",
         cents("starting_price").alias("start_c"),
         cents("buy_now_price").alias("buy_now_c"),
@@ -126,45 +126,35 @@ def micros(c: str) -> F.Column:
     return F.unix_micros(F.col(c))
 
 
-def _int(v) -> int:
-    return NONE if v is None or pd.isna(v) else int(v)
-
-
-def _status(s: dict, bidder: int, amount: int, at: int, known: bool) -> tuple[str, bool]:
-    """Status of one bid given the item's state; also whether it is eligible."""
-    if not known:
-        return "unknown_bidder", False
-    if amount == NONE or amount <= 0:
-        return "invalid_amount", False
-    if bidder == s["seller_id"]:
-        return "self_bid", False
-    if at < s["listed_at_us"]:
-        return "before_open", False
-    if at >= s["closed_at_us"]:
-        return "after_close", False
-    prior, bnp = s["prior_c"], s["buy_now_c"]
-    if prior != NONE and bnp != NONE and prior >= bnp:
-        return "after_buy_now", True
-    if amount <= s["start_c"]:
-        return "not_above_start", True
-    if prior != NONE and amount <= prior:
-        return "not_above_leader", True
-    if bnp != NONE and amount >= bnp:
-        return "buy_now", True
-    return "lead", True
+def output_rows(**columns) -> pd.DataFrame:
+    """Rows of the output schema, null where no column is given. ``NONE`` is null
+    too, and longs stay whole numbers beside nulls."""
+    rows = pd.DataFrame(columns)
+    for field in OUTPUT_SCHEMA.fields:
+        if field.name not in rows:
+            rows[field.name] = None
+        if field.dataType == LongType():
+            rows[field.name] = rows[field.name].astype("Int64").replace(NONE, pd.NA)
+    return rows[OUTPUT_SCHEMA.fieldNames()]
 
 
-def _row(kind, item, **kw):
-    out = {c.name: None for c in OUTPUT_SCHEMA.fields}
-    out.update(kind=kind, item_id=item, **kw)
-    return out
+def leading_bids(bids: np.ndarray, terms: list[int], leading: int) -> np.ndarray:
+    """The bids that take the lead, in order, if no others arrive.
 
-
-def output_rows(rows: list[dict]) -> pd.DataFrame:
-    """Rows of the output schema; its longs stay whole numbers beside nulls."""
-    columns = {field.name: [row.get(field.name) for row in rows] for field in OUTPUT_SCHEMA.fields}
-    longs = {field.name for field in OUTPUT_SCHEMA.fields if field.dataType == LongType()}
-    return pd.DataFrame({name: pd.array(x, dtype="Int64") if name in longs else x for name, x in columns.items()})
+    ``bids`` has a row per bid with the values named in ``BID``, and ``leading``
+    is the amount to beat. Repeated deliveries equal the bid itself, so they
+    fall away like any bid that doesn't rise.
+    """
+    seller, start, buy_now, listed_at, closed_at = terms
+    at, _, bidder, amount = bids.T
+    eligible = (bidder != seller) & (at >= listed_at) & (at < closed_at) & (amount > start)
+    bids = bids[eligible]
+    bids = bids[np.lexsort((bids[:, 1], bids[:, 0]))]
+    best = np.maximum.accumulate(np.concatenate([[leading], bids[:, 3]]))[:-1]
+    leads = bids[:, 3] > best
+    if buy_now != NONE:
+        leads &= best < buy_now
+    return bids[leads]
 
 
 def track_auction(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -172,93 +162,56 @@ def track_auction(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
     item = key[0]
     if item is None or pd.isna(item):
         return
-    item = int(item)
-    if state.exists:
-        values = state.get
-        s = {f.name: values[i] for i, f in enumerate(STATE_SCHEMA.fields)}
-        held = list(zip(s["held_bid_id"], s["held_bidder"], s["held_amount_c"], s["held_at_us"], s["held_known"]))
-    else:
-        s = {f.name: None for f in STATE_SCHEMA.fields}
-        s.update(listed=False, done=False, prior_c=NONE, leader_id=NONE, leader_c=NONE)
-        held = []
-    for pdf in frames:
-        for r in pdf.itertuples(index=False):
-            if r.kind == "listing":
-                s.update(
-                    listed=True, seller_id=_int(r.seller_id), start_c=_int(r.start_c), buy_now_c=_int(r.buy_now_c),
-                    listed_at_us=_int(r.listed_at_us), closed_at_us=_int(r.closed_at_us),
-                )
-            elif r.kind == "bid" and not s["done"]:
-                held.append((_int(r.bid_id), _int(r.bidder_id), _int(r.amount_c), _int(r.bid_at_us), bool(r.known_bidder)))
-    if not s["listed"]:
-        # Bids for an item that was never listed decide nothing.
-        if state.exists:
-            state.remove()
-        return
-    out = []
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    if not s["done"]:
-        seen = set()
-        ready = []
-        waiting = []
-        for h in sorted(set(held), key=lambda h: (h[3], h[0])):
-            if h[0] in seen:
-                continue
-            seen.add(h[0])
-            (ready if h[3] <= watermark_us else waiting).append(h)
-        for bid_id, bidder, amount, at, known in ready:
-            status, eligible = _status(s, bidder, amount, at, known)
-            if eligible:
-                s["prior_c"] = max(s["prior_c"], amount)
-            if status in ("lead", "buy_now"):
-                prev = s["leader_id"]
-                out.append(
-                    _row(
-                        "leader_change", item, bid_id=bid_id, new_leader_id=bidder,
-                        previous_leader_id=None if prev == NONE else prev, amount_c=amount, bid_at_us=at,
-                        is_outbid=prev != NONE and prev != bidder,
-                    )
-                )
-                s["leader_id"], s["leader_c"] = bidder, amount
-            if status == "buy_now":
-                out.append(
-                    _row(
-                        "result", item, new_leader_id=bidder, amount_c=amount, outcome="sold_buy_now",
-                        final_price_c=s["buy_now_c"], ended_at_us=at,
-                    )
-                )
-                s["done"] = True
-                break
-        held = [] if s["done"] else waiting
-        if not s["done"] and s["closed_at_us"] <= watermark_us:
-            sold = s["leader_id"] != NONE
-            out.append(
-                _row(
-                    "result", item, new_leader_id=s["leader_id"] if sold else None,
-                    amount_c=s["leader_c"] if sold else None, outcome="sold_at_close" if sold else "unsold",
-                    final_price_c=s["leader_c"] if sold else None, ended_at_us=s["closed_at_us"],
-                )
+    done, terms, leader, *held = state.get if state.exists else (False, [], [NONE, NONE], *([] for _ in BID))
+    leader_id, leading = leader
+    arrived = [np.array([list(values) for values in held], np.int64).T]
+    for rows in frames:
+        for listing in rows.loc[rows["kind"] == "listing", TERMS].itertuples(index=False):
+            terms = [int(value) for value in listing]
+        arrived.append(rows.loc[rows["kind"] == "bid", BID].to_numpy(np.int64))
+    bids = np.concatenate(arrived)
+    watermark = state.getCurrentWatermarkMs() * 1000
+    closed_at = terms[4] if len(terms) else None
+
+    if closed_at is None:
+        bids = bids[bids[:, 0] > watermark]
+    elif not done:
+        bids = leading_bids(bids, terms, leading)
+        final, bids = bids[bids[:, 0] <= watermark], bids[bids[:, 0] > watermark]
+        outcome, price, ended_at = None, None, closed_at
+        if len(final):
+            yield leader_changes(item, final, leader_id)
+            ended_at, _, leader_id, leading = final[-1].tolist()
+        if terms[2] != NONE and leading >= terms[2]:
+            outcome, price = "sold_buy_now", terms[2]
+        elif closed_at <= watermark:
+            outcome, price, ended_at = "unsold" if leader_id == NONE else "sold_at_close", leading, closed_at
+        if outcome:
+            yield output_rows(
+                kind=["result"], item_id=item, new_leader_id=leader_id, amount_c=leading, outcome=outcome,
+                final_price_c=price, ended_at_us=ended_at,
             )
-            s["done"] = True
-            held = []
-    if s["done"] and s["closed_at_us"] <= watermark_us:
-        # Past closing time nothing can change any more.
+            done = True
+    if done:
+        bids = bids[:0]
+
+    # Past closing time nothing can change any more, and bids without a listing decide nothing.
+    wake = min([*bids[:, 0].tolist(), *([] if closed_at is None else [closed_at])], default=watermark)
+    if wake > watermark:
+        state.update((done, list(terms), [leader_id, leading], *bids.T.tolist()))
+        state.setTimeoutTimestamp(wake // 1000 + 1)
+    elif state.exists:
         state.remove()
-    else:
-        wake = s["closed_at_us"]
-        if held and not s["done"]:
-            wake = min(wake, min(h[3] for h in held))
-        state.update(
-            (
-                s["listed"], s["done"], s["seller_id"], s["start_c"], s["buy_now_c"], s["listed_at_us"],
-                s["closed_at_us"], s["prior_c"], s["leader_id"], s["leader_c"],
-                [h[0] for h in held], [h[1] for h in held], [h[2] for h in held], [h[3] for h in held],
-                [h[4] for h in held],
-            )
-        )
-        state.setTimeoutTimestamp(max(wake // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield output_rows(out)
+
+
+def leader_changes(item: int, bids: np.ndarray, leader_id: int) -> pd.DataFrame:
+    """An output row for each bid that took the lead, the first one from ``leader_id``."""
+    at, bid_id, bidder, amount = bids.T
+    previous = np.concatenate([[leader_id], bidder[:-1]])
+    return output_rows(
+        kind="leader_change", item_id=item, bid_id=bid_id, new_leader_id=bidder, previous_leader_id=previous,
+        amount_c=amount, bid_at_us=at, is_outbid=(previous != NONE) & (previous != bidder),
+    )
 
 
 def stream_auction_updates(listings: DataFrame, bids: DataFrame, users: DataFrame, delay: str = DEFAULT_DELAY):

@@ -1,86 +1,125 @@
 """Live fulfilment: keep each order's confirmation, finalization and status
 current as payment and shipping confirmations stream in.
 
-Each micro-batch is stored under its batch id; then the orders it touches
-are re-evaluated from all their stored confirmations, so a late event that
-is dated earlier than one already counted replaces it. The re-evaluated
-states are stored per batch too, and an order's current state is its state
-in the latest batch that touched it. A retried batch writes nothing new.
+Orders and confirmations arrive as streams and meet in a state per order. It
+keeps when the order was created, its earliest payment, and the shipping
+confirmations that may still count: those no later than the one that counts
+now, since a payment that arrives late but is dated earlier can only move the
+count to an earlier one. So a batch reads nothing but its own rows and the
+states of the orders they name.
+
+Changed orders are stored under their batch id. An order's current state is
+that of the latest batch that changed it, and a retried batch adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from gavel.operators.fulfilment import track_orders
-from gavel.sources.schemas import RAW_SCHEMAS, SHIP_TO
+from gavel.operators.fulfilment import PAYMENT, SHIPPING
+from gavel.sources.schemas import SHIP_TO
 from gavel.streaming.batchlog import BatchLog
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("order_id", LongType()),
-        StructField("confirmed_at", TimestampType()),
-        StructField("finalized_at", TimestampType()),
-        StructField("status", StringType()),
-        StructField("shipping_event_id", LongType()),
-        StructField("carrier", StringType()),
-        StructField("tracking_no", StringType()),
-        StructField("ship_to", SHIP_TO),
-    ]
+NONE = -1
+CREATED = "order_created"
+#: What a shipping confirmation carries besides its time; kept as JSON in the state.
+DETAILS = StructType().add("carrier", "string").add("tracking_no", "string").add("ship_to", SHIP_TO)
+
+#: Times are epoch microseconds; ``created`` is ``NONE`` until the order arrives.
+ORDER_STATE = "created long, payments array<long>, shipped array<long>, event_ids array<long>, details array<string>"
+UPDATES = "order_id long, confirmed_us long, finalized_us long, shipping_event_id long, details string"
+STORED = (
+    StructType().add("order_id", "long").add("confirmed_at", "timestamp").add("finalized_at", "timestamp")
+    .add("status", "string").add("shipping_event_id", "long")
 )
+STORED = StructType(STORED.fields + DETAILS.fields)
 
 
-def _logs(spark: SparkSession, store: str) -> tuple[BatchLog, BatchLog]:
-    return (
-        BatchLog(spark, f"{store}/events", RAW_SCHEMAS["order_events"]),
-        BatchLog(spark, f"{store}/order_states", STATE_SCHEMA),
+def fulfilment_events(orders: DataFrame, order_events: DataFrame) -> DataFrame:
+    """One stream of new orders (``order_id, created_at``) and confirmations."""
+    created = orders.select(
+        "order_id", F.lit(CREATED).alias("kind"), F.unix_micros("created_at").alias("at"),
+        F.lit(NONE).cast("long").alias("event_id"), F.lit(None).cast("string").alias("details"),
     )
+    details = F.when(F.col("kind") == SHIPPING, F.to_json(F.struct(*DETAILS.fieldNames())))
+    confirmed = order_events.filter(F.col("kind").isin(PAYMENT, SHIPPING)).select(
+        "order_id", "kind", F.unix_micros("event_at").alias("at"), "event_id", details.alias("details")
+    )
+    return created.unionByName(confirmed)
+
+
+def counted(created: int, payments: list[int], shipments: list[tuple]) -> tuple | None:
+    """The time of the payment and the shipping confirmation that count, None for
+    the whole while the order is unknown."""
+    if created == NONE:
+        return None
+    paid = min((at for at in payments if at >= created), default=None)
+    return paid, min((x for x in shipments if paid is not None and x[0] >= paid), default=None)
 
 
-def process_confirmations(orders: DataFrame, store: str):
-    """The ``foreachBatch`` function over a batch of order events."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events, states = _logs(spark, store)
-        events.write(batch_id, batch)
-        if states.has(batch_id):
-            return
-        touched = batch.select("order_id").distinct()
-        history = events.read().join(touched, "order_id", "left_semi")
-        tracked = track_orders(orders.join(touched, "order_id", "left_semi"), history)
-        states.write(
-            batch_id,
-            tracked.select(
-                "order_id", "confirmed_at", "finalized_at", "status",
-                F.col("shipping_event.event_id").alias("shipping_event_id"),
-                F.col("shipping_event.carrier").alias("carrier"),
-                F.col("shipping_event.tracking_no").alias("tracking_no"),
-                F.col("shipping_event.ship_to").alias("ship_to"),
-            ),
-        )
-
-    return handle
+def track_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The state function per order: one row if other confirmations count now."""
+    if key[0] is None or pd.isna(key[0]):
+        return
+    created, payments, *columns = state.get if state.exists else (NONE, [], [], [], [])
+    payments, shipments = list(payments), list(zip(*columns, strict=True))
+    before = counted(created, payments, shipments)
+    for rows in frames:
+        for kind, at, event_id, details in rows[["kind", "at", "event_id", "details"]].itertuples(index=False):
+            if kind == CREATED:
+                created = at
+            elif kind == PAYMENT:
+                payments.append(at)
+            else:
+                shipments.append((at, event_id, details))
+    now = counted(created, payments, shipments)
+    shipments = sorted(set(shipments), key=lambda x: x[:2])
+    if now:
+        paid, shipped = now
+        payments = [] if paid is None else [paid]
+        shipments = [x for x in shipments if x[0] >= created and (shipped is None or x[:2] <= shipped[:2])]
+    state.update((created, payments, *([x[i] for x in shipments] for i in range(3))))
+    if now != before:
+        at, event_id, details = shipped or (None, None, None)
+        numbers = {"order_id": key[0], "confirmed_us": paid, "finalized_us": at, "shipping_event_id": event_id}
+        yield pd.DataFrame({name: pd.array([x], "Int64") for name, x in numbers.items()} | {"details": [details]})
 
 
 def stream_fulfilment(
     order_events: DataFrame, orders: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Start the fulfilment stream over ``orders`` (order_id, created_at, ...)."""
-    writer = order_events.writeStream.foreachBatch(process_confirmations(orders, store)).option(
-        "checkpointLocation", checkpoint
+    """Start the fulfilment stream over the streams of confirmations and orders."""
+    updates = fulfilment_events(orders, order_events).groupBy("order_id").applyInPandasWithState(
+        track_order, UPDATES, ORDER_STATE, "update", GroupStateTimeout.NoTimeout
     )
+    details = F.from_json("details", DETAILS)
+    confirmed, finalized = F.timestamp_micros("confirmed_us"), F.timestamp_micros("finalized_us")
+    states = updates.select(
+        "order_id", confirmed.alias("confirmed_at"), finalized.alias("finalized_at"),
+        F.when(finalized.isNotNull(), "finalized").when(confirmed.isNotNull(), "confirmed").otherwise("created").alias("status"),
+        "shipping_event_id", *(details[name].alias(name) for name in DETAILS.fieldNames()),
+    )
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        order_states(batch.sparkSession, store).write(batch_id, batch)
+
+    writer = states.writeStream.outputMode("update").foreachBatch(keep).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def current_order_states(spark: SparkSession, orders: DataFrame, store: str) -> DataFrame:
-    """Every order's current confirmation, finalization and status."""
-    _, states = _logs(spark, store)
-    latest = Window.partitionBy("order_id").orderBy(F.desc("batch_id"))
-    last = states.read().withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop("_r", "batch_id")
-    return orders.select("order_id").join(last, "order_id", "left").select(
-        "order_id", "confirmed_at", "finalized_at", F.coalesce(F.col("status"), F.lit("created")).alias("status")
-    )
+def order_states(spark: SparkSession, store: str) -> BatchLog:
+    return BatchLog(spark, f"{store}/order_states", STORED)
+
+
+def current_order_states(spark: SparkSession, store: str) -> DataFrame:
+    """Every order's current confirmation, finalization and status, with its shipping details."""
+    columns = STORED.fieldNames()
+    latest = F.max_by(F.struct(*columns), "batch_id").alias("latest")
+    return order_states(spark, store).read().groupBy("order_id").agg(latest).select("latest.*")

@@ -13,7 +13,7 @@ from gavel.operators.fulfilment import seller_response_times
 from gavel.operators.graph import connected_components
 from gavel.operators.sketches import heavy_hitter_bidders
 from gavel.plans.snapshot import table_checksum
-from gavel.streaming.auctions import auction_events, output_rows
+from gavel.streaming.auctions import NONE, auction_events, output_rows
 
 AT = dt.datetime(2026, 1, 2)
 
@@ -40,8 +40,8 @@ def test_live_auctions_keep_large_ids_exact(spark):
     bids = spark.createDataFrame([(big, 1, big + 1, Decimal(2), AT)], "bid_id long, item_id long, bidder_id long, amount decimal(18,2), bid_at timestamp")
     events = auction_events(listings, bids, spark.createDataFrame([(big + 1,)], "user_id long"))
     assert events.filter(F.greatest("seller_id", "bidder_id").isNull()).count() == 0
-    rows = output_rows([{"item_id": 1, "new_leader_id": big}, {"item_id": 1, "new_leader_id": None}])
-    assert rows["new_leader_id"][0] == big and rows["new_leader_id"].dtype == pd.Int64Dtype()
+    rows = output_rows(item_id=1, new_leader_id=[big, NONE])
+    assert rows["new_leader_id"].to_list() == [big, pd.NA] and rows["new_leader_id"].dtype == pd.Int64Dtype()
 
 
 def test_long_chain_is_one_component(spark):
