@@ -75,15 +75,20 @@ def audit_bids(
     bucketed = with_time_bucket(joined, "bid_at", bucket_micros).withColumn(
         "_eligible", F.coalesce(eligible, F.lit(False))
     )
-    # Copies of one bid share item and time, so they meet in one partition.
-    distinct = spread_by_bucket(bucketed, "item_id").dropDuplicates(["item_id", BUCKET, "bid_id"])
+    # The running maximum takes two passes over the joined bids. Spark joins and
+    # shuffles them once if both passes need the same rows and columns. So the
+    # condition that the passes' own join implies is stated here, and the value
+    # reads every column: no hash is below the smallest integer.
+    spread = spread_by_bucket(bucketed.filter(F.col(BUCKET).isNotNull()), "item_id")
+    reads_all = F.hash(*bucketed.columns) >= F.lit(-(2**31))
     ranked = max_before(
-        distinct,
+        # Copies of one bid share item and time, so they meet in one partition.
+        spread.dropDuplicates(["item_id", BUCKET, "bid_id"]),
         "item_id",
         ["bid_at", "bid_id"],
-        F.when(F.col("_eligible"), F.col("amount")),
+        F.when(F.col("_eligible") & reads_all, F.col("amount")),
         "prior_max",
-        bucket_source=bucketed,
+        bucket_source=spread,
     )
     amount, prior = F.col("amount"), F.col("prior_max")
     status = (

@@ -50,11 +50,11 @@ def max_before(
     Nulls of ``value`` are ignored; a row with no earlier non-null value gets
     null. ``value`` may be any orderable expression, structs included.
 
-    ``bucket_source``, when given, is the same rows before they were spread
-    (it must carry the bucket column and what ``value`` reads). The small
-    per-bucket table is then aggregated from it, partially and before its
-    own shuffle, instead of from the spread rows, which would plan the wide
-    shuffle a second time.
+    ``bucket_source``, when given, is the same rows in an earlier form (it must
+    carry the bucket column and what ``value`` reads, and rows may repeat). The
+    small per-bucket table is then aggregated from it. Rows that were not yet
+    spread are aggregated before their own shuffle; spread rows are shuffled
+    once for both uses if these need the same columns.
     """
     value_col = value if not isinstance(value, str) else F.col(value)
     within = Window.partitionBy(key, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

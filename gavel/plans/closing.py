@@ -5,7 +5,7 @@ Only listings still running at the start of the window can end inside it,
 so the run audits the bids of those items alone: a bid's status depends on
 its own item's bids only, which makes the restriction exact. Results are
 appended only for items not recorded yet, so re-running a window adds
-nothing, and consecutive windows together give the same rows as one run
+nothing but what a run that broke off has left out, and consecutive windows together give the same rows as one run
 over their union.
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions.time import ts_lit
-from gavel.operators.accounts import append_new_rows
 from gavel.operators.bidding import SETTLE_AUCTIONS_SQL, audit_bids, settle_auctions
 from gavel.operators.fulfilment import create_orders
 from gavel.session import dataset_key, work_path
 from gavel.settings import SOLD_OUTCOMES, sql_ts
 from gavel.sources.tables import load_tables
+from gavel.sources.warehouse import append_new_rows, read_appended
 
 DEFAULT_SINCE = "2026-07-14 00:00:00"
 DEFAULT_UNTIL = "2026-07-15 00:00:00"
@@ -65,13 +65,8 @@ def close_expired_auctions(
 
 def last_completed_run(spark: SparkSession, store: str):
     """The as_of of the latest recorded closing run, or None."""
-    try:
-        row = spark.read.parquet(f"{store}/runs").agg(F.max("as_of")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return None
-    return row[0]
+    runs = read_appended(spark, f"{store}/runs")
+    return None if runs is None else runs.agg(F.max("as_of")).first()[0]
 
 
 def close_expired_auctions_job(spark: SparkSession, root: str, since=DEFAULT_SINCE, as_of=DEFAULT_UNTIL):

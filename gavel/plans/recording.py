@@ -4,8 +4,9 @@ The raw tables are never changed. Each job keeps what it adds in tables of its
 own under ``store``, and two rules make it safe to run again after a crash or
 over the same input:
 
-* Rows are appended only where the table doesn't hold their key yet, so a rerun
-  writes what is missing and nothing else.
+* Rows are appended only where the table doesn't hold their key yet, and what a
+  run adds to a table counts as a whole or not at all. So a rerun writes what is
+  missing and nothing else, wherever the run before it broke off.
 * Sign-ups and listings take a name or an id that later requests may want too.
   Such a decision is logged before anything is built on it, and the log decides
   for good: a repeated request gets its first answer, and a later one finds the
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.operators import accounts, bidding, fulfilment, intake, reputation
-from gavel.operators.accounts import DEFAULT_ID_OFFSET, append_new_rows
+from gavel.operators.accounts import DEFAULT_ID_OFFSET
 from gavel.operators.state import MarketState
 from gavel.session import cut_lineage, dataset_key, work_path
 from gavel.settings import DEFAULT_AS_OF
 from gavel.sources.tables import load_tables
-from gavel.sources.warehouse import list_children, publish_table, publish_tables
+from gavel.sources.warehouse import append_new_rows, append_rows, publish_table, publish_tables, read_appended
 
 OK, REJECTED = "status = 'ok'", "status <> 'ok'"
 
@@ -40,8 +41,7 @@ def decide_once(
     ``decide`` gets the open requests and the decisions so far (None at first),
     and returns a row with ``request_id`` and ``status`` per request.
     """
-    begun = any(name.startswith("part-") for name in list_children(spark, log))
-    decided = spark.read.parquet(log) if begun else None
+    decided = read_appended(spark, log)
     if decided is not None:
         known = decided.select(F.col("request_id").alias("_id")).distinct()
         fresh = requests.join(known, F.col("request_id").eqNullSafe(F.col("_id")), "left_anti")
@@ -50,9 +50,9 @@ def decide_once(
     # The log is read and appended to in one step, so the new rows are fixed first.
     rows = cut_lineage(decide(fresh, decided))
     if decided is None or not rows.isEmpty():
-        rows.write.mode("append").parquet(log)
+        append_rows(spark, log, rows)
     asked = requests.select(F.col("request_id").alias("_id")).distinct()
-    return spark.read.parquet(log).join(asked, F.col("request_id").eqNullSafe(F.col("_id")), "left_semi")
+    return read_appended(spark, log).join(asked, F.col("request_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
 def register_users(spark: SparkSession, root: str, store: str, id_offset: int = DEFAULT_ID_OFFSET) -> DataFrame:

@@ -10,6 +10,11 @@ marketplace state) shares one version folder and one completion marker.
 
 Earlier versions stay where they are; removing them is left to the
 storage's own retention tooling.
+
+Tables that only grow use the same folders, but each version holds the rows
+that one run added, and the table is all complete versions together. A run
+that dies at any point of a write leaves an incomplete version, which no
+reader counts, so the next run finds the rows missing and adds them again.
 """
 
 from __future__ import annotations
@@ -89,3 +94,30 @@ def read_current(spark: SparkSession, base: str, name: str = "data") -> DataFram
     if v is None:
         raise FileNotFoundError(f"no complete version under {base}")
     return spark.read.parquet(f"{base.rstrip('/')}/v={v}/{name}")
+
+
+def append_rows(spark: SparkSession, base: str, df: DataFrame) -> None:
+    """Add rows to the growing table at ``base``: all of them, or none after a crash."""
+    target = new_version_path(spark, base)
+    df.write.mode("errorifexists").parquet(target)
+    touch(spark, f"{target}/{COMPLETE}")
+
+
+def read_appended(spark: SparkSession, base: str) -> DataFrame | None:
+    """The growing table at ``base``; None before its first rows."""
+    done = versions(spark, base)
+    return spark.read.parquet(*(f"{base.rstrip('/')}/v={n}" for n in done)) if done else None
+
+
+def append_new_rows(spark: SparkSession, rows: DataFrame, base: str, key: str | list[str]) -> int:
+    """Add to the growing table at ``base`` the rows whose key (one column or
+    several) it does not hold yet, so that re-running the same input adds
+    nothing. The first run creates the table even if it has no rows. Returns
+    the number of rows added."""
+    existing = read_appended(spark, base)
+    fresh = (rows if existing is None else rows.join(existing.select(key), key, "left_anti")).cache()
+    n = fresh.count()
+    if n or existing is None:
+        append_rows(spark, base, fresh)
+    fresh.unpersist()
+    return n

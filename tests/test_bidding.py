@@ -89,3 +89,16 @@ def test_bucket_size_does_not_change_statuses(spark):
     fine = bidding.audit_bids(tables.bids, tables.listings, tables.users, bucket_micros=60_000_000)
     assert coarse.select("bid_id", "prior_max", "status").exceptAll(fine.select("bid_id", "prior_max", "status")).count() == 0
     assert coarse.count() == fine.count()
+
+
+def test_bids_are_joined_once(spark):
+    """Both passes of the running maximum read one shuffle of the joined bids."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        audited = bidding.audit_bids_job(spark, sf_dir("sf0.001"))
+        audited.collect()
+        plan = audited._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # To listings, to users, and of the two passes.
+    assert plan.count("SortMergeJoin") == 3 and "ReusedExchange" in plan

@@ -13,6 +13,7 @@ from gavel.operators.bidding import audit_bids, settle_auctions
 from gavel.plans import closing, incremental, rebuild, snapshot
 from gavel.sources import ingest, warehouse
 from gavel.sources.tables import SchemaMismatch, load_tables, read_table
+from gavel.sources.warehouse import read_appended
 from tests.conftest import sf_dir
 
 
@@ -76,9 +77,9 @@ def test_closing_windows(spark, scratch_dir):
     closing.close_expired_auctions(spark, root, store, "2026-07-01", "2026-07-08")
     closing.close_expired_auctions(spark, root, store, "2026-07-08", "2026-07-15")
     closing.close_expired_auctions(spark, root, store, "2026-07-08", "2026-07-15")
-    stored = spark.read.parquet(f"{store}/closed_auctions")
+    stored = read_appended(spark, f"{store}/closed_auctions")
     assert _same_rows(stored, one)
-    orders = spark.read.parquet(f"{store}/orders")
+    orders = read_appended(spark, f"{store}/orders")
     assert orders.count() == one.filter("order_created").count()
     assert closing.last_completed_run(spark, store).isoformat().startswith("2026-07-15")
 

@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import accounts, bidding, fulfilment, intake, reputation
-from gavel.plans import recording
+from gavel.plans import closing, recording
+from gavel.sources import warehouse
+from gavel.sources.warehouse import read_appended
 from tests.conftest import sf_dir
 from tests.oracle import assert_same
 
@@ -25,7 +27,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[case[0].__name__ for case in CASES])
 def test_rerun_adds_nothing(spark, scratch_dir, folder, job, sql, tables):
     def rows():
-        return [spark.read.parquet(f"{scratch_dir}/{table}").count() for table in tables]
+        return [read_appended(spark, f"{scratch_dir}/{table}").count() for table in tables]
 
     root = sf_dir(folder)
     assert_same(job(spark, root, scratch_dir), root, sql)
@@ -53,7 +55,7 @@ def test_crash_between_writes_loses_nothing(spark, scratch_dir, monkeypatch):
     def fails_on_registrations(session, rows, path, key):
         if path.endswith("registrations"):
             raise OSError("no connection")
-        return accounts.append_new_rows(session, rows, path, key)
+        return warehouse.append_new_rows(session, rows, path, key)
 
     root = sf_dir("sf0.001")
     with monkeypatch.context() as patched:
@@ -61,12 +63,47 @@ def test_crash_between_writes_loses_nothing(spark, scratch_dir, monkeypatch):
         with pytest.raises(OSError):
             recording.register_users(spark, root, scratch_dir)
     recording.register_users(spark, root, scratch_dir)
-    users, records = (spark.read.parquet(f"{scratch_dir}/{name}") for name in ("users", "registrations"))
+    users, records = (read_appended(spark, f"{scratch_dir}/{name}") for name in ("users", "registrations"))
     assert users.count() > 0
     assert sorted(users.select("user_id").collect()) == sorted(records.select("user_id").collect())
     assert "password" not in users.columns
 
 
+JOBS = [case[0] for case in CASES] + [closing.close_expired_auctions]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=[job.__name__ for job in JOBS])
+def test_crash_within_a_write_is_completed(spark, scratch_dir, monkeypatch, job):
+    """Each job is stopped after the files of its first and of its second write
+    are there but before they count, then run to its end."""
+    def table_rows(store):
+        tables = sorted(os.listdir(store))
+        return {name: sorted(map(str, read_appended(spark, f"{store}/{name}").collect())) for name in tables}
+
+    def stopping_at(write):
+        marks = []
+
+        def mark(session, path):
+            marks.append(path)
+            if len(marks) == write:
+                raise OSError("no connection")
+            real(session, path)
+
+        real = warehouse.touch
+        return mark
+
+    root, whole, broken = sf_dir("sf0.001"), f"{scratch_dir}/whole", f"{scratch_dir}/broken"
+    job(spark, root, whole)
+    for write in range(1, 1 + min(2, len(os.listdir(whole)))):
+        with monkeypatch.context() as patched:
+            patched.setattr(warehouse, "touch", stopping_at(write))
+            with pytest.raises(OSError):
+                job(spark, root, broken)
+    os.makedirs(f"{broken}/{os.listdir(whole)[0]}/v=9/_temporary/0")
+    job(spark, root, broken)
+    assert table_rows(broken) == table_rows(whole)
+
+
 def test_later_request_finds_the_name_taken(spark, scratch_dir):
     """Made-up sign-ups: the second batch repeats request 2 and brings an older
     request for its name."""
