@@ -74,6 +74,18 @@ def max_before(
     )
 
 
+def number_rows(df: DataFrame, key: str, order: Sequence[str], out: str, bucket_micros: int) -> DataFrame:
+    """Add ``out``: the place of each row among those of its ``key``, from 1, in
+    ``order``, whose first column is a time. Rows are numbered within their time
+    bucket, behind the count of all earlier buckets. ``df`` is read twice."""
+    bucketed = with_time_bucket(df, order[0], bucket_micros)
+    counts = bucketed.groupBy(key, BUCKET).agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy(key).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = counts.select(key, BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = bucketed.withColumn("_place", F.row_number().over(Window.partitionBy(key, BUCKET).orderBy(*order)))
+    return placed.join(before, [key, BUCKET]).withColumn(out, F.col("_before") + F.col("_place")).drop("_before", "_place", BUCKET)
+
+
 def session_starts(
     df: DataFrame, key: str, time_col: str, tiebreak: str, gap_micros: int, out: str, bucket_micros: int
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gavel.operators import accounts, bidding, fulfilment, intake, reputation
-from gavel.plans import closing, recording
+from gavel.plans import closing, intake_run, recording
 from gavel.sources import warehouse
 from gavel.sources.warehouse import read_appended
 from tests.conftest import sf_dir
@@ -20,6 +20,7 @@ CASES = [
     (recording.accept_listings, intake.ACCEPT_LISTINGS_SQL, ["listings", "rejected_listings"]),
     (recording.accept_feedback, reputation.ACCEPT_FEEDBACK_SQL, ["feedback", "rejected_feedback"]),
     (recording.accept_reports, intake.ACCEPT_REPORTS_SQL, ["reports", "rejected_reports"]),
+    (intake_run.apply_request_batches, intake_run.APPLY_REQUEST_BATCHES_SQL, ["users", "listings", "feedback", "rejected_users"]),
 ]
 
 
