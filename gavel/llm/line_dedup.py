@@ -4,10 +4,12 @@ Blocks long enough to be more than a stock phrase are deleted from the later
 document. Every such block is made up of shortest runs of lines that are long
 enough, and each of these points to the first document that has it. So a
 document is compared with few others however common its lines are, and none
-of its blocks is left without a partner. The two are aligned by patience diff:
-lines found once in both anchor the alignment, and blocks grow around them.
-Runs that it cannot reach, because their lines repeat or their order changed,
-are deleted as well.
+of its blocks is left without a partner.
+
+The two documents are then aligned, and the alignment alone decides what is
+deleted. It is a patience diff: lines found once in both anchor it, and blocks
+grow around them. Lines that it leaves over may still belong to a block that
+was moved or whose lines repeat; these are aligned by whole runs instead.
 """
 
 from __future__ import annotations
@@ -38,33 +40,38 @@ def line_table(docs: DataFrame) -> DataFrame:
     return with_counts.select("doc_id", hashes.alias("hashes"), "n_words")
 
 
-def shortest_runs(table: DataFrame, min_words: int) -> DataFrame:
+def run_table(hashes: list[np.ndarray], n_words: list[np.ndarray], min_words: int) -> tuple[np.ndarray, ...]:
     """The runs of lines with ``min_words`` words that have fewer without their
-    last or without their first line: ``doc_id``, the hash ``run`` of the
-    content, and the places ``start`` and ``last``. Any longer block is covered
-    by those inside it."""
+    last or without their first line: the number of the document, a hash of the
+    content, and the places of the first and last line. Any longer block is
+    covered by those inside it."""
+    sizes = np.array([len(x) for x in hashes])
+    owner, offsets = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    lines, words = np.concatenate(hashes), np.concatenate(n_words).astype(np.int64)
+    worded = np.flatnonzero(words)
+    ends = np.cumsum(words[worded])
+    begins, each = ends - words[worded], np.arange(len(worded))
+    starts = np.concatenate([each, np.searchsorted(begins, ends - min_words, "right") - 1])
+    lasts = np.concatenate([np.searchsorted(ends, begins + min_words), each])
+    inside = (starts >= 0) & (lasts < len(worded))
+    start, last = (worded[i] for i in np.divmod(np.unique(starts[inside] * len(worded) + lasts[inside]), max(1, len(worded))))
+    whole = owner[start] == owner[last]
+    start, last = start[whole], last[whole]
+    run = stretch_hashes(lines.view(np.uint64), start, last + 1).view(np.int64)
+    of = owner[start]
+    return of, run, start - offsets[of], last - offsets[of]
+
+
+def shortest_runs(table: DataFrame, min_words: int) -> DataFrame:
+    """The runs of ``run_table`` of every document: ``doc_id`` and ``run``."""
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            sizes = batch["hashes"].map(len).to_numpy()
-            owner, offsets = np.repeat(np.arange(len(batch)), sizes), np.cumsum(sizes) - sizes
-            hashes, words = np.concatenate(batch["hashes"].tolist()), np.concatenate(batch["n_words"].tolist()).astype(np.int64)
-            worded = np.flatnonzero(words)
-            ends = np.cumsum(words[worded])
-            begins, each = ends - words[worded], np.arange(len(worded))
-            starts = np.concatenate([each, np.searchsorted(begins, ends - min_words, "right") - 1])
-            lasts = np.concatenate([np.searchsorted(ends, begins + min_words), each])
-            inside = (starts >= 0) & (lasts < len(worded))
-            start, last = (worded[i] for i in np.divmod(np.unique(starts[inside] * len(worded) + lasts[inside]), max(1, len(worded))))
-            whole = owner[start] == owner[last]
-            start, last = start[whole], last[whole]
-            run = stretch_hashes(hashes.view(np.uint64), start, last + 1).view(np.int64)
-            of, offset = owner[start], offsets[owner[start]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[of], "run": run, "start": start - offset, "last": last - offset})
-
-    return table.where("doc_id is not null").select("doc_id", "hashes", "n_words").mapInPandas(scan, "doc_id long, run long, start int, last int")
+            if not batch.empty:
+                of, run, _, _ = run_table(batch["hashes"].tolist(), batch["n_words"].tolist(), min_words)
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[of], "run": run})
+
+    return table.where("doc_id is not null").select("doc_id", "hashes", "n_words").mapInPandas(scan, "doc_id long, run long")
 
 
 def _anchors(a: list[int], b: list[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
@@ -107,6 +114,19 @@ def patience_blocks(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(blocks)
 
 
+def common_lines(a: np.ndarray, a_words: np.ndarray, b: np.ndarray, b_words: np.ndarray, min_words: int) -> np.ndarray:
+    """The places of the lines of ``a`` in blocks of at least ``min_words`` words that ``b`` has too."""
+    found = np.zeros(len(a), bool)
+    for start, stop in patience_blocks(a.tolist(), b.tolist()):
+        found[start:stop] |= a_words[start:stop].sum() >= min_words
+    if np.isin(a[~found & (a_words > 0)], b).any():
+        of, run, starts, lasts = run_table([a, b], [a_words, b_words], min_words)
+        both = (of == 0) & np.isin(run, run[of == 1])
+        for start, last in zip(starts[both].tolist(), lasts[both].tolist(), strict=True):
+            found[start : last + 1] = True
+    return np.flatnonzero(found)
+
+
 def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """For each document with lines in a block which an earlier document has:
     ``doc_id``, ``deleted``, the places of those lines, and ``emptied``, true
@@ -114,24 +134,17 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
     table = stored(line_table(docs), "lines")
     runs = shortest_runs(table, min_block_words)
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
-    links = runs.join(firsts, "run").where("doc_id > first_id").select("doc_id", "first_id", "start", "last")
-    links = stored(links, "repeated-runs")
-    pairs = links.select("doc_id", "first_id").distinct()
-    earlier = table.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"))
+    pairs = stored(runs.join(firsts, "run").where("doc_id > first_id").select("doc_id", "first_id").distinct(), "pairs")
+    earlier = table.select(F.col("doc_id").alias("first_id"), F.col("hashes").alias("first_hashes"), F.col("n_words").alias("first_words"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for doc_id, hashes, n_words, first_hashes in batch.itertuples(index=False):
-                for start, stop in patience_blocks(hashes.tolist(), first_hashes.tolist()):
-                    if n_words[start:stop].sum() >= min_block_words:
-                        rows.append((doc_id, start, stop - 1))
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "last"])
-
-    aligned = pairs.join(table, "doc_id").join(earlier, "first_id").select("doc_id", "hashes", "n_words", "first_hashes")
-    blocks = aligned.mapInPandas(align, "doc_id long, start int, last int").unionByName(links.drop("first_id")).distinct()
-    places = F.array_distinct(F.flatten(F.collect_list(F.sequence("start", "last"))))
-    by_doc = blocks.groupBy("doc_id").agg(places.alias("deleted")).join(table, "doc_id")
+            found = [common_lines(*row[1:], min_block_words) for row in batch.itertuples(index=False)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "deleted": found})
+
+    both = pairs.join(table, "doc_id").join(earlier, "first_id").select("doc_id", "hashes", "n_words", "first_hashes", "first_words")
+    places = F.array_distinct(F.flatten(F.collect_list("deleted"))).alias("deleted")
+    by_doc = both.mapInPandas(align, "doc_id long, deleted array<int>").groupBy("doc_id").agg(places).join(table, "doc_id")
     with_words = F.filter(F.transform("n_words", lambda n, i: F.when(n > 0, i)), lambda i: i.isNotNull())
     emptied = F.size(F.array_except(with_words, "deleted")) == 0
     return stored(by_doc.select("doc_id", "deleted", emptied.alias("emptied")), "repeated-lines")
@@ -149,7 +162,8 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("_of"), F.col("deleted").alias("_deleted"), F.col("emptied").alias("_emptied")
     )
     lines = F.split("text", "\n")
-    joined = docs.join(deleted, F.col("doc_id") == F.col("_of"), "left").withColumn("_lines", F.when(F.col("_of").isNotNull(), lines))
+    # Asked for, so that the plan is the same at every size: the list of deleted lines grows with the corpus.
+    joined = docs.join(deleted.hint("merge"), F.col("doc_id") == F.col("_of"), "left").withColumn("_lines", F.when(F.col("_of").isNotNull(), lines))
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_deleted")
     left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
     cleaned = joined.withColumn("text", F.when(F.col("_lines").isNotNull(), left).otherwise(F.col("text")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -185,6 +186,36 @@ def test_blocks_of_repeated_or_moved_lines(spark):
     assert lines_left(spark, texts) == {0: texts[0], 2: texts[2], 3: "new\nold"}
 
 
+def test_lines_against_all_blocks(spark):
+    """Random documents of few different lines, so that blocks repeat, move and
+    overlap: a line goes exactly if a long enough block around it is in an earlier
+    document."""
+    rng = random.Random(5)
+    lines = [" ".join(f"{name}{k}" for k in range(n)) for name, n in zip("abcdefgh", (3, 5, 7, 9, 11, 13, 19, 22))] + ["", " "]
+    texts = [[rng.choice(lines) for _ in range(rng.randrange(1, 14))] for _ in range(150)]
+
+    def repeated(of, i):
+        own = texts[of]
+        for start in range(i + 1):
+            for stop in range(i + 1, len(own) + 1):
+                block = [line.strip() for line in own[start:stop]]
+                if block[0] and block[-1] and len(" ".join(block).split()) >= 20:
+                    for other in texts[:of]:
+                        stripped = [line.strip() for line in other]
+                        if any(stripped[k : k + len(block)] == block for k in range(len(other) - len(block) + 1)):
+                            return True
+        return False
+
+    expected = {}
+    for of, own in enumerate(texts):
+        gone = [repeated(of, i) for i in range(len(own))]
+        left = " ".join(line for line, is_gone in zip(own, gone) if not is_gone).split()
+        if left or not any(gone):
+            expected[of] = left
+    got = lines_left(spark, ["\n".join(own) for own in texts])
+    assert {i: text.split() for i, text in got.items()} == expected
+
+
 def test_archives(spark, tmp_path):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 20
     pages = [(4, "u", html), (2, None, html), (3, "a\r\nb", None), (5, "u", "x"), (6, "u", "x"), (7, "u", "é" * 300_000), (7, "u", "é" * 300_000)]
