@@ -70,7 +70,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_containment: float = M
     candidates = stored(hits, "leak-candidates")
     found = F.size(F.array_intersect("shingles", "doc_shingles"))
     return (
-        _shingled(docs.join(candidates, "doc_id"), "doc_id", "item_keys")
+        _shingled(docs.select("doc_id", "text").join(candidates, "doc_id"), "doc_id", "item_keys")
         .select("doc_id", F.col("shingles").alias("doc_shingles"), F.explode("item_keys").alias("item_key"))
         .join(items, "item_key")
         .select("doc_id", "item_id", F.size("shingles").alias("item_shingles"), found.alias("found"))

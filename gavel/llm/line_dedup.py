@@ -129,8 +129,7 @@ def common_lines(a: np.ndarray, a_words: np.ndarray, b: np.ndarray, b_words: np.
 
 def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> DataFrame:
     """For each document with lines in a block which an earlier document has:
-    ``doc_id``, ``deleted``, the places of those lines, and ``emptied``, true
-    if no other line has a word."""
+    ``doc_id`` and ``deleted``, the places of those lines."""
     table = stored(line_table(docs), "lines")
     runs = shortest_runs(table, min_block_words)
     firsts = runs.groupBy("run").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
@@ -144,10 +143,7 @@ def repeated_lines(docs: DataFrame, min_block_words: int = MIN_BLOCK_WORDS) -> D
 
     both = pairs.join(table, "doc_id").join(earlier, "first_id").select("doc_id", "hashes", "n_words", "first_hashes", "first_words")
     places = F.array_distinct(F.flatten(F.collect_list("deleted"))).alias("deleted")
-    by_doc = both.mapInPandas(align, "doc_id long, deleted array<int>").groupBy("doc_id").agg(places).join(table, "doc_id")
-    with_words = F.filter(F.transform("n_words", lambda n, i: F.when(n > 0, i)), lambda i: i.isNotNull())
-    emptied = F.size(F.array_except(with_words, "deleted")) == 0
-    return stored(by_doc.select("doc_id", "deleted", emptied.alias("emptied")), "repeated-lines")
+    return stored(both.mapInPandas(align, "doc_id long, deleted array<int>").groupBy("doc_id").agg(places), "repeated-lines")
 
 
 def dedup_lines(docs: DataFrame) -> DataFrame:
@@ -156,18 +152,16 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
 
     "Earlier" means a smaller ``doc_id``. Documents without text stay, as do
     lines repeated within a document only. Rows that share a ``doc_id`` are
-    taken as one document.
+    taken as copies of one document: each stays or goes, with the same lines.
     """
-    deleted = repeated_lines(docs).select(
-        F.col("doc_id").alias("_of"), F.col("deleted").alias("_deleted"), F.col("emptied").alias("_emptied")
-    )
-    lines = F.split("text", "\n")
+    deleted = repeated_lines(docs).select(F.col("doc_id").alias("_of"), F.col("deleted").alias("_deleted"))
     # Asked for, so that the plan is the same at every size: the list of deleted lines grows with the corpus.
-    joined = docs.join(deleted.hint("merge"), F.col("doc_id") == F.col("_of"), "left").withColumn("_lines", F.when(F.col("_of").isNotNull(), lines))
+    joined = docs.join(deleted.hint("merge"), F.col("doc_id") == F.col("_of"), "left")
+    joined = joined.withColumn("_lines", F.when(F.col("_of").isNotNull(), F.split("text", "\n")))
     places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_deleted")
     left = F.array_join(F.transform(places, lambda i: F.get("_lines", i)), "\n")
     cleaned = joined.withColumn("text", F.when(F.col("_lines").isNotNull(), left).otherwise(F.col("text")))
-    return cleaned.where("_emptied is null or not _emptied").select(docs.columns)
+    return cleaned.where(F.col("_lines").isNull() | F.col("text").rlike(r"[^\x09-\x0D ]")).select(docs.columns)
 
 
 def line_dedup_job(spark: SparkSession, root: str) -> DataFrame:

@@ -109,6 +109,18 @@ def mix_sources(
     )
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with their places in the schedule, once for each pass that reads
+    them. ``pass``, ``block`` and ``place`` take the place of columns of these
+    names. Of rows that share a ``doc_id`` one is read, and documents without
+    ``doc_id`` are left out."""
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.dropDuplicates(["doc_id"])
+    places = ("pass", "block", "place")
+    schedule = stored(mix_sources(docs).select("doc_id", *places), "schedule")
+    return docs.drop(*places).join(schedule, "doc_id")
+
+
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """A schedule over all documents, evened out to 95% of the highest entropy."""
     return mix_sources(spark.read.parquet(f"{root}/documents.parquet"))

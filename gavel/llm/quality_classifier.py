@@ -140,8 +140,10 @@ def score_documents(
     ``host`` and ``path`` name the columns of the site and of the part of it.
     A document's own evidence doesn't count in the rate of its site. ``labels``
     has ``doc_id``, ``quality`` and, if known, ``toxic``; rows without a quality
-    of 0 or 1 are ignored.
+    of 0 or 1 are ignored. A null text is empty, a null host or path is one of its
+    own, and repeated rows are scored each on their own. Other columns are ignored.
     """
+    docs = docs.select("doc_id", "text", *{host, path})
     sample = training_sample(docs, labels)
     telling = telling_words(sample)
     score, share = fit_evidence(text_features(sample, host, path, telling, "label"), telling)
