@@ -24,7 +24,7 @@ from gavel.llm.windows import mix, stretch_hashes, word_values
 from gavel.operators.graph import connected_components
 
 #: Sets up to this much larger share a number of blocks.
-CLASS_RATIO = 1.75
+CLASS_RATIO = 1.25
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
@@ -44,12 +44,14 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """The index keys of a set: a hash for each block with elements.
 
     The number of blocks follows from the larger set of a pair, so a set has
-    keys for its own size class and for that of the largest possible partner.
-    Two empty blocks agree as well; so that they alone never make up all
-    agreement, there are spare blocks, and a set with more empty blocks than
-    those has keys for them too.
+    keys for its own size class and for those of larger partners. Two empty
+    blocks agree as well, so there are spare blocks: unless both sets have more
+    empty blocks than those, they agree in a filled one. A set that has more is
+    also listed under its first elements in hash order, as many as it takes for
+    two similar sets to share one. So no key stands for an absence, which
+    unrelated sets have in common.
     """
-    n, keys = len(shingles), []
+    n, keys, sparse = len(shingles), [], False
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
     for size_class in range(_class_of(n), _class_of(n * 100 / percent + 1e-9) + 1):
         largest = int(CLASS_RATIO ** (size_class + 1)) + 1
@@ -58,12 +60,14 @@ def block_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         blocks = differences + 1 + spare
         block = ((shingles >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
         edges = np.searchsorted(block, np.arange(blocks + 1, dtype=np.uint64))
-        content = sums[edges[1:]] - sums[edges[:-1]]
-        names = np.arange(blocks, dtype=np.uint64) + np.uint64(size_class << 40)
-        filled = edges[1:] > edges[:-1]
-        if blocks - filled.sum() <= spare:
-            content, names = content[filled], names[filled]
+        filled = np.flatnonzero(edges[1:] > edges[:-1])
+        content = sums[edges[filled + 1]] - sums[edges[filled]]
+        names = filled.astype(np.uint64) + np.uint64(size_class << 40)
         keys.append(mix(content ^ mix(names + np.uint64(1))))
+        sparse |= blocks - len(filled) > spare
+    if sparse:
+        common = -(-n * percent // 100)
+        keys.append(mix(~shingles[: n - common + 1]))
     return np.concatenate(keys)
 
 

@@ -155,6 +155,29 @@ def test_similar_groups(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_an_index_list(percent):
+    """Pairs as different as the limit allows, of every size up to 80: some differ
+    in replaced elements, some in added ones."""
+    rng = np.random.default_rng(percent)
+    for n in range(1, 81):
+        for _ in range(40):
+            a = rng.integers(0, 2**64, n, np.uint64)
+            most = n * (100 - percent) // (100 + percent)
+            added = n * (100 - percent) // percent
+            fresh = rng.integers(0, 2**64, max(most, added), np.uint64)
+            for b in (np.concatenate([a[most:], fresh[:most]]), np.concatenate([a, fresh[:added]])):
+                x, y = (similarity_join.block_keys(np.unique(s), percent) for s in (a, b))
+                assert np.intersect1d(x, y).size, (n, len(b))
+
+
+def test_unrelated_sets_share_no_index_list():
+    rng = np.random.default_rng(1)
+    keys = [np.unique(similarity_join.block_keys(np.unique(rng.integers(0, 2**64, n, np.uint64)), 80)) for n in range(1, 60) for _ in range(50)]
+    together = np.concatenate(keys)
+    assert len(np.unique(together)) == len(together)
+
+
 def test_leaks(spark, docs):
     items = [(1, " ".join(WORDS[10:40]).upper()), (1, " ".join(WORDS[10:40]).upper()), (2, "one two"), (3, None), (None, " ".join(WORDS[600:640]))]
     found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
