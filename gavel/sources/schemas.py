@@ -123,6 +123,15 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("closed_at", TimestampType(), False),
         ("submitted_at", TimestampType(), False),
     ),
+    "withdrawal_requests": _schema(
+        ("request_id", LongType(), False),
+        ("bid_id", LongType(), False),
+        ("bidder_id", LongType(), False),
+        ("reason", StringType(), True),
+        ("submitted_at", TimestampType(), False),
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+#: The tables that ingestion and snapshots cover. Withdrawal requests are kept by
+#: the job that decides on them.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in RAW_SCHEMAS if name != "withdrawal_requests")
