@@ -38,6 +38,24 @@ def test_final_price_model(spark, folder):
     assert len(scored) == items.filter(F.col("outcome").isin("open", "sold_at_close")).count()
 
 
+def counted(df):
+    """``df`` and a counter of the rows that its readers have it compute."""
+    n = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(row):
+        n.add(1)
+        return row
+
+    return df.sparkSession.createDataFrame(df.rdd.map(count), df.schema), n
+
+
+def test_fitting_prices_settles_the_auctions_once(spark):
+    s = MarketState(spark, sf_dir("sf0.001"))
+    items, n = counted(s.items)
+    models.final_price_model(items, s.tables.listings).collect()
+    assert n.value == s.items.count()
+
+
 def _auc(pairs):
     pos = [p for p, y in pairs if y]
     neg = [p for p, y in pairs if not y]
