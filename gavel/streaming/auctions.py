@@ -4,7 +4,8 @@ Listings and bids arrive as streams; bids are placed in time by bid_at and
 may arrive out of order within the watermark delay. Once the watermark passes
 a bid, no earlier one can still arrive, and the bid is final.
 
-Each item keeps in its state its terms, its leader, and the bids ahead of the
+Items are kept in blocks, since a call per item and batch would cost more than
+the work in it. A block's state holds each item's terms and leader, and the bids ahead of the
 watermark that would lead if nothing else arrived. A bid that an earlier
 eligible one equals or beats can never lead, whatever still comes, so it is
 dropped at once. What is left rises from bid to bid, so even an auction that
@@ -13,9 +14,9 @@ listing wait for it until the watermark passes them; a listing that came
 later still would open after them.
 
 An auction ends at its buy-now bid, or when the watermark passes closed_at;
-its result is then emitted once and the item keeps only a small closed
-marker. Event-time timeouts wake an item when the watermark passes its
-oldest held bid or its closing time, even if no new rows arrive for it.
+its result is then emitted once and the item is only marked as done until its
+closing time. Event-time timeouts wake a block when the watermark passes its
+oldest held bid or next closing time, even if no new rows arrive for it.
 
 Amounts travel as integer cents and times as epoch microseconds inside the
 state function, so that nothing depends on decimal or time-zone handling
@@ -41,6 +42,8 @@ from pyspark.sql.types import (
 )
 
 DEFAULT_DELAY = "4 days"
+#: Blocks that the items are dealt over. More of them make each one smaller.
+DEFAULT_BLOCKS = 256
 NONE = -1
 
 EVENT_COLUMNS = [
@@ -48,18 +51,14 @@ EVENT_COLUMNS = [
     "seller_id", "start_c", "buy_now_c", "listed_at_us", "closed_at_us",
 ]
 
-#: What an item keeps of its listing and of its bids.
+#: What a block keeps of each listing and each bid. The last three columns of an
+#: item say whether its result is out, who leads, and with how much.
 TERMS = ["seller_id", "start_c", "buy_now_c", "listed_at_us", "closed_at_us"]
 BID = ["bid_at_us", "bid_id", "bidder_id", "amount_c"]
+ITEM = ["item_id", *TERMS, "done", "leader_id", "leading_c"]
+CLOSED_AT, DONE, LEADER = (ITEM.index(name) for name in ("closed_at_us", "done", "leader_id"))
 
-STATE_SCHEMA = StructType(
-    [
-        StructField("done", BooleanType()),
-        StructField("terms", ArrayType(LongType())),
-        StructField("leader", ArrayType(LongType())),
-        *[StructField(name, ArrayType(LongType())) for name in BID],
-    ]
-)
+STATE_SCHEMA = StructType([StructField(name, ArrayType(LongType())) for name in (*ITEM, "bid_item_id", *BID)])
 
 OUTPUT_SCHEMA = StructType(
     [
@@ -99,7 +98,7 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
         micros("bid_at").alias("bid_at_us"),
         *[F.lit(None).cast("long").alias(c) for c in ("seller_id", "start_c", "buy_now_c", "listed_at_us", "closed_at_us")],
     )
-    lst = listings.select(
+    lst = listings.filter("item_id is not null").select(
         "item_id",
         F.lit("listing").alias("kind"),
         F.col("listed_at").alias("event_time"),
@@ -112,7 +111,7 @@ def auction_events(listings: DataFrame, bids: DataFrame, users: DataFrame) -> Da
     )
     events = b.select(*EVENT_COLUMNS).unionByName(lst.select(*EVENT_COLUMNS))
     # A long column with nulls reaches pandas as floats, which round large ids.
-    numbers = [c for c, kind in events.dtypes if kind == "bigint" and c != "item_id"]
+    numbers = [c for c, kind in events.dtypes if kind == "bigint"]
     return events.withColumns({c: F.coalesce(F.col(c), F.lit(NONE).cast("long")) for c in numbers})
 
 
@@ -138,86 +137,104 @@ def output_rows(**columns) -> pd.DataFrame:
     return rows[OUTPUT_SCHEMA.fieldNames()]
 
 
-def leading_bids(bids: np.ndarray, terms: list[int], leading: int) -> np.ndarray:
-    """The bids that take the lead, in order, if no others arrive.
+def with_listings(items: np.ndarray, listings: np.ndarray) -> np.ndarray:
+    """``items`` and new ``listings``, in order of item. One listed again takes the new terms."""
+    together = np.concatenate([items, np.pad(listings, ((0, 0), (0, len(ITEM) - listings.shape[1])))])
+    together[len(items) :, LEADER:] = NONE
+    _, first = np.unique(together[:, 0], return_index=True)
+    _, last = np.unique(together[::-1, 0], return_index=True)
+    return np.hstack([together[::-1][last, :DONE], together[first, DONE:]])
 
-    ``bids`` has a row per bid with the values named in ``BID``, and ``leading``
-    is the amount to beat. Repeated deliveries equal the bid itself, so they
-    fall away like any bid that doesn't rise.
+
+def leading_bids(bids: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bids that take the lead if no others arrive, by item and time, with
+    their item's row in ``items`` and the leader before them.
+
+    ``bids`` has the item and the values named in ``BID``. Repeated deliveries
+    equal the bid itself, so they fall away like any bid that doesn't rise.
     """
-    seller, start, buy_now, listed_at, closed_at = terms
-    at, _, bidder, amount = bids.T
-    eligible = (bidder != seller) & (at >= listed_at) & (at < closed_at) & (amount > start)
-    bids = bids[eligible]
-    bids = bids[np.lexsort((bids[:, 1], bids[:, 0]))]
-    best = np.maximum.accumulate(np.concatenate([[leading], bids[:, 3]]))[:-1]
-    leads = bids[:, 3] > best
-    if buy_now != NONE:
-        leads &= best < buy_now
-    return bids[leads]
+    row = np.searchsorted(items[:, 0], bids[:, 0])
+    _, seller, start, _, listed_at, closed_at, done, _, _ = items[row].T
+    _, at, _, bidder, amount = bids.T
+    eligible = (done == 0) & (bidder != seller) & (at >= listed_at) & (at < closed_at) & (amount > start)
+    row, bids = row[eligible], bids[eligible]
+    order = np.lexsort((bids[:, 2], bids[:, 1], row))
+    row, bids = row[order], bids[order]
+
+    # One running maximum serves all items: each item's levels lie above those of the items before it.
+    amounts, level = np.unique(np.concatenate([items[:, -1], bids[:, -1]]), return_inverse=True)
+    opening = level[: len(items)] + np.arange(len(items)) * len(amounts)
+    level = level[len(items) :] + row * len(amounts)
+    best = np.maximum(opening[row], np.concatenate([[NONE], np.maximum.accumulate(level)])[:-1])
+    buy_now = items[row, ITEM.index("buy_now_c")]
+    leads = (level > best) & ((buy_now == NONE) | (amounts[best % len(amounts)] < buy_now))
+    row, bids = row[leads], bids[leads]
+    same_item = np.concatenate([[NONE], row])[:-1] == row
+    return row, bids, np.where(same_item, np.roll(bids[:, 3], 1), items[row, LEADER])
 
 
 def track_auction(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The per-item state function for ``applyInPandasWithState``."""
-    item = key[0]
-    if item is None or pd.isna(item):
-        return
-    done, terms, leader, *held = state.get if state.exists else (False, [], [NONE, NONE], *([] for _ in BID))
-    leader_id, leading = leader
-    arrived = [np.array([list(values) for values in held], np.int64).T]
+    """The state function per block of items for ``applyInPandasWithState``."""
+    kept = [list(values) for values in state.get] if state.exists else [[] for _ in STATE_SCHEMA]
+    listed, arrived = [], [np.array(kept[len(ITEM) :], np.int64).T]
     for rows in frames:
-        for listing in rows.loc[rows["kind"] == "listing", TERMS].itertuples(index=False):
-            terms = [int(value) for value in listing]
-        arrived.append(rows.loc[rows["kind"] == "bid", BID].to_numpy(np.int64))
+        listed.append(rows.loc[rows["kind"] == "listing", ["item_id", *TERMS]].to_numpy(np.int64))
+        arrived.append(rows.loc[rows["kind"] == "bid", ["item_id", *BID]].to_numpy(np.int64))
+    items = np.array(kept[: len(ITEM)], np.int64).T
+    if listed:
+        items = with_listings(items, np.concatenate(listed))
     bids = np.concatenate(arrived)
     watermark = state.getCurrentWatermarkMs() * 1000
-    closed_at = terms[4] if len(terms) else None
-
-    if closed_at is None:
-        bids = bids[bids[:, 0] > watermark]
-    elif not done:
-        bids = leading_bids(bids, terms, leading)
-        final, bids = bids[bids[:, 0] <= watermark], bids[bids[:, 0] > watermark]
-        outcome, price, ended_at = None, None, closed_at
-        if len(final):
-            yield leader_changes(item, final, leader_id)
-            ended_at, _, leader_id, leading = final[-1].tolist()
-        if terms[2] != NONE and leading >= terms[2]:
-            outcome, price = "sold_buy_now", terms[2]
-        elif closed_at <= watermark:
-            outcome, price, ended_at = "unsold" if leader_id == NONE else "sold_at_close", leading, closed_at
-        if outcome:
-            yield output_rows(
-                kind=["result"], item_id=item, new_leader_id=leader_id, amount_c=leading, outcome=outcome,
-                final_price_c=price, ended_at_us=ended_at,
-            )
-            done = True
-    if done:
-        bids = bids[:0]
+
+    known = np.isin(bids[:, 0], items[:, 0])
+    unlisted = bids[~known & (bids[:, 1] > watermark)]
+    row, bids, previous = leading_bids(bids[known], items)
+    final = bids[:, 1] <= watermark
+    if final.any():
+        yield leader_changes(bids[final], previous[final])
+    items[row[final], LEADER:] = bids[final, 3:]  # of several, the last one stays
+    last_bid_at = items[:, CLOSED_AT].copy()
+    last_bid_at[row[final]] = bids[final, 1]
+
+    item_id, _, _, buy_now, _, closed_at, done, leader, leading = items.T
+    bought = (buy_now != NONE) & (leading >= buy_now)
+    ended = (done == 0) & (bought | (closed_at <= watermark))
+    if ended.any():
+        results = output_rows(
+            kind="result", item_id=item_id, new_leader_id=leader, amount_c=leading,
+            outcome=np.select([bought, leader == NONE], ["sold_buy_now", "unsold"], "sold_at_close"),
+            final_price_c=np.where(bought, buy_now, leading), ended_at_us=np.where(bought, last_bid_at, closed_at),
+        )
+        yield results[ended]
+    done[ended] = 1
 
     # Past closing time nothing can change any more, and bids without a listing decide nothing.
-    wake = min([*bids[:, 0].tolist(), *([] if closed_at is None else [closed_at])], default=watermark)
-    if wake > watermark:
-        state.update((done, list(terms), [leader_id, leading], *bids.T.tolist()))
-        state.setTimeoutTimestamp(wake // 1000 + 1)
+    held = np.concatenate([unlisted, bids[~final & (done[row] == 0)]])
+    items = items[closed_at > watermark]
+    if len(held) or len(items):
+        state.update((*items.T.tolist(), *held.T.tolist()))
+        state.setTimeoutTimestamp(min([*held[:, 1].tolist(), *items[:, CLOSED_AT].tolist()]) // 1000 + 1)
     elif state.exists:
         state.remove()
 
 
-def leader_changes(item: int, bids: np.ndarray, leader_id: int) -> pd.DataFrame:
-    """An output row for each bid that took the lead, the first one from ``leader_id``."""
-    at, bid_id, bidder, amount = bids.T
-    previous = np.concatenate([[leader_id], bidder[:-1]])
+def leader_changes(bids: np.ndarray, previous: np.ndarray) -> pd.DataFrame:
+    """An output row for each bid that took the lead from the ``previous`` leader."""
+    item, at, bid_id, bidder, amount = bids.T
     return output_rows(
         kind="leader_change", item_id=item, bid_id=bid_id, new_leader_id=bidder, previous_leader_id=previous,
         amount_c=amount, bid_at_us=at, is_outbid=(previous != NONE) & (previous != bidder),
     )
 
 
-def stream_auction_updates(listings: DataFrame, bids: DataFrame, users: DataFrame, delay: str = DEFAULT_DELAY):
-    """The stream of leader changes and final results, one row each, in append mode."""
+def stream_auction_updates(
+    listings: DataFrame, bids: DataFrame, users: DataFrame, delay: str = DEFAULT_DELAY, blocks: int = DEFAULT_BLOCKS
+) -> DataFrame:
+    """The stream of leader changes and final results, one row each, in append mode.
+    ``blocks`` can't change while a checkpoint is in use."""
     events = auction_events(listings, bids, users).withWatermark("event_time", delay)
-    return events.groupBy("item_id").applyInPandasWithState(
+    block = F.pmod(F.xxhash64("item_id"), F.lit(blocks))
+    return events.withColumn("block", block).groupBy("block").applyInPandasWithState(
         track_auction, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 

@@ -102,3 +102,18 @@ def test_bids_without_a_listing_are_dropped_behind_the_watermark():
     assert state.exists
     run([(100, []), (110, [])], delay=20, state=state)
     assert not state.exists
+
+
+def test_auctions_of_a_block_are_kept_apart():
+    rng = random.Random(5)
+    terms = {"seller_id": SELLER, "start_c": 10, "listed_at_us": 0, "closed_at_us": 500 * MS}
+    buy_now = {item: rng.choice([NONE, 70]) for item in range(30)}
+    arrivals = [(1, event("listing", **terms | {"item_id": item, "buy_now_c": price})) for item, price in buy_now.items()]
+    bids = [(rng.randrange(30), (rng.randrange(5, 600) * MS, i, rng.randrange(1, 6), rng.randrange(100))) for i in range(600)]
+    arrivals += [(bid[0] // MS, event("bid", **{"item_id": item} | dict(zip(BID, bid)))) for item, bid in bids]
+    out, _ = run([(now, [row for at, row in arrivals if now - 50 < at <= now]) for now in range(50, 900, 50)], delay=60)
+    for item, price in buy_now.items():
+        leaders, result = replay([bid for i, bid in bids if i == item], 10, price, 0, 500 * MS)
+        mine = [r for r in out if r["item_id"] == item]
+        assert [(r["bid_id"], r["new_leader_id"], r["amount_c"]) for r in mine if r["kind"] == "leader_change"] == leaders
+        assert [(r["outcome"], plain(r["new_leader_id"]), plain(r["final_price_c"])) for r in mine if r["kind"] == "result"] == [result]
