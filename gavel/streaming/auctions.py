@@ -128,13 +128,10 @@ def micros(c: str) -> F.Column:
 def output_rows(**columns) -> pd.DataFrame:
     """Rows of the output schema, null where no column is given. ``NONE`` is null
     too, and longs stay whole numbers beside nulls."""
-    rows = pd.DataFrame(columns)
-    for field in OUTPUT_SCHEMA.fields:
-        if field.name not in rows:
-            rows[field.name] = None
-        if field.dataType == LongType():
-            rows[field.name] = rows[field.name].astype("Int64").replace(NONE, pd.NA)
-    return rows[OUTPUT_SCHEMA.fieldNames()]
+    numbers = [field.name for field in OUTPUT_SCHEMA if field.dataType == LongType()]
+    rows = pd.DataFrame({name: NONE if name in numbers else None for name in OUTPUT_SCHEMA.names} | columns)
+    values = {name: rows[name].to_numpy(np.int64) for name in numbers}
+    return rows.assign(**{name: pd.arrays.IntegerArray(column, column == NONE) for name, column in values.items()})
 
 
 def with_listings(items: np.ndarray, listings: np.ndarray) -> np.ndarray:
