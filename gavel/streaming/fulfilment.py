@@ -1,26 +1,20 @@
 """Live fulfilment: keep each order's confirmation, finalization and status
 current as payment and shipping confirmations stream in.
 
-Orders and confirmations arrive as streams and meet in a state per order. It
-keeps when the order was created, its earliest payment, and the shipping
-confirmations that may still count: those no later than the one that counts
-now, since a payment that arrives late but is dated earlier can only move the
-count to an earlier one. So a batch reads nothing but its own rows and the
-states of the orders they name.
-
-Changed orders are stored under their batch id. An order's current state is
-that of the latest batch that changed it, and a retried batch adds nothing.
+Orders and confirmations arrive as streams and meet in an aggregate per order,
+which keeps when the order was created and its confirmations: one that arrives
+late but is dated earlier can still change which ones count. So a batch reads
+nothing but its own rows and the states of the orders they name.
+
+The orders that a batch names are stored under its id. An order's current state is
+that of the latest batch that named it, and a retried batch adds nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from gavel.operators.fulfilment import PAYMENT, SHIPPING
@@ -29,12 +23,9 @@ from gavel.streaming.batchlog import BatchLog
 
 NONE = -1
 CREATED = "order_created"
-#: What a shipping confirmation carries besides its time; kept as JSON in the state.
+#: What a shipping confirmation carries besides its time; kept as JSON.
 DETAILS = StructType().add("carrier", "string").add("tracking_no", "string").add("ship_to", SHIP_TO)
 
-#: Times are epoch microseconds; ``created`` is ``NONE`` until the order arrives.
-ORDER_STATE = "created long, payments array<long>, shipped array<long>, event_ids array<long>, details array<string>"
-UPDATES = "order_id long, confirmed_us long, finalized_us long, shipping_event_id long, details string"
 STORED = (
     StructType().add("order_id", "long").add("confirmed_at", "timestamp").add("finalized_at", "timestamp")
     .add("status", "string").add("shipping_event_id", "long")
@@ -55,56 +46,31 @@ def fulfilment_events(orders: DataFrame, order_events: DataFrame) -> DataFrame:
     return created.unionByName(confirmed)
 
 
-def counted(created: int, payments: list[int], shipments: list[tuple]) -> tuple | None:
-    """The time of the payment and the shipping confirmation that count, None for
-    the whole while the order is unknown."""
-    if created == NONE:
-        return None
-    paid = min((at for at in payments if at >= created), default=None)
-    return paid, min((x for x in shipments if paid is not None and x[0] >= paid), default=None)
-
-
-def track_order(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The state function per order: one row if other confirmations count now."""
-    if key[0] is None or pd.isna(key[0]):
-        return
-    created, payments, *columns = state.get if state.exists else (NONE, [], [], [], [])
-    payments, shipments = list(payments), list(zip(*columns, strict=True))
-    before = counted(created, payments, shipments)
-    for rows in frames:
-        for kind, at, event_id, details in rows[["kind", "at", "event_id", "details"]].itertuples(index=False):
-            if kind == CREATED:
-                created = at
-            elif kind == PAYMENT:
-                payments.append(at)
-            else:
-                shipments.append((at, event_id, details))
-    now = counted(created, payments, shipments)
-    shipments = sorted(set(shipments), key=lambda x: x[:2])
-    if now:
-        paid, shipped = now
-        payments = [] if paid is None else [paid]
-        shipments = [x for x in shipments if x[0] >= created and (shipped is None or x[:2] <= shipped[:2])]
-    state.update((created, payments, *([x[i] for x in shipments] for i in range(3))))
-    if now != before:
-        at, event_id, details = shipped or (None, None, None)
-        numbers = {"order_id": key[0], "confirmed_us": paid, "finalized_us": at, "shipping_event_id": event_id}
-        yield pd.DataFrame({name: pd.array([x], "Int64") for name, x in numbers.items()} | {"details": [details]})
+def counted_confirmations(events: DataFrame) -> DataFrame:
+    """Per order that has arrived, the time of its creation and of the payment that
+    counts, and the shipping confirmation that counts."""
+    kind = F.col("kind")
+    orders = events.filter("order_id is not null").groupBy("order_id").agg(
+        F.max(F.when(kind == CREATED, F.col("at"))).alias("created"),
+        F.collect_set(F.when(kind == PAYMENT, F.col("at"))).alias("payments"),
+        F.collect_set(F.when(kind == SHIPPING, F.struct("at", "event_id", "details"))).alias("shipments"),
+    )
+    paid = F.array_min(F.filter("payments", lambda at: at >= F.col("created")))
+    shipped = F.array_min(F.filter("shipments", lambda shipment: shipment["at"] >= F.col("paid")))
+    return orders.filter("created is not null").withColumn("paid", paid).withColumn("shipped", shipped)
 
 
 def stream_fulfilment(
     order_events: DataFrame, orders: DataFrame, store: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Start the fulfilment stream over the streams of confirmations and orders."""
-    updates = fulfilment_events(orders, order_events).groupBy("order_id").applyInPandasWithState(
-        track_order, UPDATES, ORDER_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    details = F.from_json("details", DETAILS)
-    confirmed, finalized = F.timestamp_micros("confirmed_us"), F.timestamp_micros("finalized_us")
+    updates = counted_confirmations(fulfilment_events(orders, order_events))
+    details = F.from_json("shipped.details", DETAILS)
+    confirmed, finalized = F.timestamp_micros("paid"), F.timestamp_micros("shipped.at")
     states = updates.select(
         "order_id", confirmed.alias("confirmed_at"), finalized.alias("finalized_at"),
         F.when(finalized.isNotNull(), "finalized").when(confirmed.isNotNull(), "confirmed").otherwise("created").alias("status"),
-        "shipping_event_id", *(details[name].alias(name) for name in DETAILS.fieldNames()),
+        F.col("shipped.event_id").alias("shipping_event_id"), *(details[name].alias(name) for name in DETAILS.fieldNames()),
     )
 
     def keep(batch: DataFrame, batch_id: int) -> None:
