@@ -87,7 +87,10 @@ def trust_rank(
     score evenly; every node also receives (1 - damping) / N. Scores sum to 1.
 
     Iterates until no score moves by more than ``tolerance`` of itself in a
-    round. A round is one join of the edges (plus one self row per node,
+    round. Rounds go further than the plain step, as far as the step before tells
+    them (Chebyshev's acceleration), which needs about a third as many where people rate
+    each other. Where ratings run in circles it may not help; if the scores settle
+    more slowly than by plain steps, those take over. A round is one join of the edges (plus one self row per node,
     which carries the node's own score along) with the scores and one
     aggregate; its single action also yields the dangling mass for the next
     round. Scores are kept in memory between rounds and checkpointed every
@@ -106,16 +109,20 @@ def trust_rank(
     selves = flags.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self"))
     edges = cut_lineage(flow.unionByName(selves))
     n, dangling_nodes = flags.agg(F.count("*"), F.count(F.when(F.col("dangling"), 1))).first()
-    ranks = flags.select("node", F.lit(1.0 / n).alias("score"))
+    ranks = flags.select("node", F.lit(1.0 / n).alias("score"), F.lit(1.0 / n).alias("before"))
+    reach, accelerated, first_change = 1.0, True, None
     dangling = dangling_nodes / n
     held = []
     for round_no in count(1):
         base = (1.0 - damping) / n + damping * dangling / n
         joined = edges.join(ranks.withColumnRenamed("node", "src"), "src")
         new = joined.groupBy(F.col("dst").alias("node")).agg(
-            (F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("score"))).alias("score"),
-            F.max(F.when(F.col("self"), F.col("score"))).alias("_old"),
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("p") * F.col("score"))).alias("step"),
+            F.max(F.when(F.col("self"), F.col("score"))).alias("old"),
+            F.max(F.when(F.col("self"), F.col("before"))).alias("before"),
         ).join(flags, "node")
+        ahead = F.col("before") + F.lit(reach) * (F.col("step") - F.col("before"))
+        new = new.select("node", "dangling", "step", ahead.alias("score"), F.col("old").alias("before"))
         if round_no % checkpoint_every == 0:
             new = cut_lineage(new)
             for frame in held:
@@ -125,12 +132,16 @@ def trust_rank(
             new = new.persist()
             held.append(new)
         change, dangling = new.agg(
-            F.max(F.abs(F.col("score") - F.col("_old")) / F.col("score")),
+            F.max(F.abs((F.col("step") - F.col("before")) / F.col("step"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)),
         ).first()
-        ranks = new.select("node", "score")
         if change < tolerance:
+            ranks = new.select("node", F.col("step").alias("score"))
             break
+        ranks = new.select("node", "score", "before")
+        first_change = first_change or change
+        accelerated = accelerated and change <= 10 * first_change * damping**round_no
+        reach = 1.0 / (1.0 - damping**2 * (reach / 4 if round_no > 1 else 0.5)) if accelerated else 1.0
     raters = feedback.groupBy(F.col("target_id").alias("node")).agg(F.countDistinct("author_id").alias("n_raters"))
     return ranks.join(raters, "node", "left").select(
         F.col("node").alias("user_id"),

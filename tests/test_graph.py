@@ -85,3 +85,21 @@ def test_trust_rank(spark, folder):
     for v in nodes:
         assert abs(got[v] - score[idx[v]]) <= 1e-5 * score[idx[v]]
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_trust_settles_in_few_rounds_where_people_rate_each_other(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(graph, "count", lambda start: (rounds.append(i) or i for i in range(start, 200)))
+    pairs = [(i, (i + 1) % 30, 1 + i % 5) for i in range(29)]
+    ratings = pairs + [(b, a, r) for a, b, r in pairs]
+    scores = graph.trust_rank(spark.createDataFrame(ratings, "author_id long, target_id long, rating int")).collect()
+    assert len(scores) == 30 and len(rounds) < 45
+
+
+def test_trust_settles_where_ratings_run_in_a_circle(spark):
+    ratings = [(i, (i + 1) % 4, 5) for i in range(4)] + [(9, 0, 5)]
+    got = {r.user_id: r.score for r in graph.trust_rank(spark.createDataFrame(ratings, "author_id long, target_id long, rating int")).collect()}
+    score = dict.fromkeys(got, 0.2)
+    for _ in range(300):
+        score = {v: 0.03 + 0.85 * sum(score[a] for a, t, _ in ratings if t == v) for v in got}
+    assert all(abs(got[v] - score[v]) <= 1e-5 * score[v] for v in got)
