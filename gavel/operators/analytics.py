@@ -283,13 +283,27 @@ def bidder_cohorts(audited: DataFrame) -> DataFrame:
 
 def trending_items(audited: DataFrame, as_of=DEFAULT_AS_OF, k: int = 5, span_hours: int = 6) -> DataFrame:
     """For every UTC hour boundary H, the k items with the most distinct eligible
-    bidders over [H - span, H): a sliding window with a one-hour slide."""
-    bids = eligible_bids(audited).select("item_id", "bidder_id", "bid_at")
-    windows = bids.select(
-        "item_id", "bidder_id", F.window("bid_at", f"{span_hours} hours", "1 hour").end.alias("window_end")
-    ).filter(F.col("window_end") <= ts_lit(as_of))
-    counts = windows.groupBy("window_end", "item_id").agg(
-        F.countDistinct("bidder_id").alias("n_bidders"), F.count("*").alias("n_bids")
+    bidders over [H - span, H): a sliding window with a one-hour slide.
+
+    A bidder's bids on an item are first counted by hour. An hour with bids lies
+    in the ``span_hours`` windows after it, but adds the bidder only to those that
+    end before the bidder's next such hour is over, which adds them to the rest.
+    """
+    hour = F.floor(F.unix_micros("bid_at") / F.lit(MICROS_PER_HOUR))
+    bids = eligible_bids(audited).select("item_id", "bidder_id", hour.alias("hour"))
+    hours = bids.repartition("item_id", "bidder_id").groupBy("item_id", "bidder_id", "hour").agg(F.count("*").alias("n"))
+    following = F.lead("hour").over(Window.partitionBy("item_id", "bidder_id").orderBy("hour"))
+    windows = hours.withColumn("following", following).withColumn(
+        "end", F.explode(F.sequence(F.col("hour") + 1, F.col("hour") + span_hours))
+    )
+    counts = (
+        windows.groupBy("end", "item_id")
+        .agg(
+            F.count(F.when(F.col("following").isNull() | (F.col("end") <= F.col("following")), 1)).alias("n_bidders"),
+            F.sum("n").alias("n_bids"),
+        )
+        .withColumn("window_end", F.timestamp_micros(F.col("end") * MICROS_PER_HOUR))
+        .filter(F.col("window_end") <= ts_lit(as_of))
     )
     w = Window.partitionBy("window_end").orderBy(F.desc("n_bidders"), F.desc("n_bids"), F.asc("item_id"))
     return (
