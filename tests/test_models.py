@@ -63,6 +63,13 @@ def test_fitting_sales_settles_the_auctions_once(spark):
     assert n.value == s.items.count()
 
 
+def test_recommending_settles_the_auctions_once(spark):
+    s = MarketState(spark, sf_dir("sf0.001"))
+    items, n = counted(s.items)
+    models.wishlist_recommendations(s.tables.wishlist, s.audited, items, s.tables.users).collect()
+    assert n.value == s.items.count()
+
+
 def _auc(pairs):
     pos = [p for p, y in pairs if y]
     neg = [p for p, y in pairs if not y]
