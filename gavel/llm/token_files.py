@@ -14,13 +14,16 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,17 +35,72 @@ BLOCK_IDS = 65_536
 #: Bytes of text that make up a file.
 FILE_TEXT_BYTES = 64_000_000
 #: Characters of text that are encoded together.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 2_000_000
 #: The id behind each document's last one.
 END_ID = 0
 MAGIC = b"GTOK"
 #: Numbers of documents, blocks and ids, bits of an id, magic, line end.
 TRAILER = "<QQQB4sc"
 
-WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: Stretches that byte-level tokenizers never join: words with the blank before
-#: them, cut where plain letters end, and blanks but for the last before a word.
-STRETCH = re.compile(rf" ?[A-Za-z]++(?![^\x00-\x7f])| ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
+#: Stands between texts that are cut together. No UTF-8 text holds it.
+BETWEEN = b"\xff"
+#: What a byte can be to the places where texts are cut.
+LETTER, DIGIT, SIGN, QUOTE, WIDE, SPACE, BREAK, WIDE_BLANK, EDGE = range(9)
+BLANKS = (SPACE, BREAK, WIDE_BLANK)
+#: Whether a byte begins a letter of two bytes, or one of two signs among them.
+STARTS_LETTER = np.isin(np.arange(256), list(b"\xc3\xc4\xc5\xc6\xc7\xc8\xc9\xd0\xd1"))
+WIDE_BLANKS = re.compile(rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80")
+#: A word that byte-level tokenizers don't split before they encode it.
+WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]|[\xc4-\xc9\xd0\xd1][\x80-\xbf])+")
+
+
+def _kinds() -> np.ndarray:
+    kinds = np.full(256, SIGN, np.uint16)
+    kinds[128:] = WIDE
+    kinds[list(string.ascii_letters.encode())] = LETTER
+    kinds[list(string.digits.encode())] = DIGIT
+    kinds[list(b"\t\n\v\f\r")] = BREAK
+    kinds[[*b"' ", *BETWEEN]] = QUOTE, SPACE, EDGE
+    return kinds
+
+
+def _cut(before: int, here: int, after: int) -> bool:
+    """Whether byte-level tokenizers surely split a text in front of ``here``.
+
+    They keep a word with the space before it, a run of blanks without its last
+    one if more text follows, and a quote with some letters behind it.
+    """
+    if EDGE in (before, here):
+        return True
+    if here in BLANKS:
+        return before not in BLANKS or (here != WIDE_BLANK and after not in (*BLANKS, EDGE))
+    if before in BLANKS:
+        return before == BREAK
+    return before != here and WIDE not in (before, here) and (before, here) not in ((QUOTE, LETTER), (QUOTE, SIGN), (SIGN, QUOTE))
+
+
+KINDS = _kinds()
+CUTS = np.array([_cut(i >> 8, i >> 4 & 15, i & 15) for i in range(9 << 8)])
+#: The characters by which byte-level tokenizers name the 256 bytes.
+PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_NAMES = "".join(chr(b if b in PRINTED else 256 + sum(other not in PRINTED for other in range(b))) for b in range(256))
+
+
+def split_texts(texts: list[bytes]) -> pa.DictionaryArray:
+    """The parts of all texts in order, with ``BETWEEN`` behind each text."""
+    data = BETWEEN.join([b"", *texts, b""])
+    codes = np.frombuffer(data, np.uint8)
+    kinds = KINDS[codes]
+    if not all(map(bytes.isascii, texts)):
+        first = np.flatnonzero(STARTS_LETTER[codes])
+        first = first[(codes[first] != 0xC3) | (codes[first + 1] & 0xDF != 0x97)]  # the signs \xd7 and \xf7
+        kinds[first] = kinds[first + 1] = LETTER
+        for match in WIDE_BLANKS.finditer(data):
+            kinds[match.start() : match.end()] = WIDE_BLANK
+    starts = 1 + np.flatnonzero(CUTS[kinds[:-2] << 8 | kinds[1:-1] << 4 | kinds[2:]])
+    offsets = np.concatenate([starts, [len(data) - 1, len(data)]]).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, buffers).dictionary_encode()
 
 
 class Encoder:
@@ -52,12 +110,12 @@ class Encoder:
     different part is encoded once and remembered. Others get whole texts.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
-        self.ids: dict[str, bytes] = {}
+        self._forget()
         self.remembered = remembered
         splits = repr(self.tokenizer.pre_tokenizer) == "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)"
         # Special tokens are searched for in the whole text, before it is split.
@@ -67,22 +125,45 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, parts: list[str]) -> None:
-        """Encode parts of texts in one call, and remember the ids of each."""
-        encoding = self.tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
+    def _encode_parts(self, parts: list[bytes]) -> list[bytes]:
+        """The ids of each part of a text. Plain words go to the tokenizer's
+        model at once, the others in one call through all its steps."""
+        others = [part for part in parts if not WORD.fullmatch(part)]
+        encoding = self.tokenizer.encode([part.decode() for part in others], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(parts) + 1))).tolist()
-        self.ids.update((part, ids[start:stop]) for part, start, stop in zip(parts, cuts, cuts[1:], strict=False))
+        cuts = (4 * np.searchsorted(np.array(encoding.word_ids), np.arange(len(others) + 1))).tolist()
+        known = {part: ids[start:stop] for part, start, stop in zip(others, cuts, cuts[1:], strict=False)}
+        tokenize = self.tokenizer.model.tokenize
+
+        def word(part: bytes) -> bytes:
+            found = [token.id for token in tokenize(charmap_decode(part, "strict", BYTE_NAMES)[0])]
+            return struct.pack(f"<{len(found)}I", *found)
+
+        return [known[part] if part in known else word(part) for part in parts]
+
+    def _ids_of(self, parts: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of different parts, of which new ones are encoded and remembered."""
+        if len(self.parts) > self.remembered:
+            self._forget()
+        new = parts.filter(pc.invert(pc.is_in(parts, value_set=self.parts)))
+        if len(new):
+            self.parts = pa.concat_arrays([self.parts, new])
+            self.ids = pa.concat_arrays([self.ids, pa.array(self._encode_parts(new.to_pylist()), pa.binary())])
+        return self.ids.take(pc.index_in(parts, value_set=self.parts))
+
+    def _forget(self) -> None:
+        self.parts, self.ids = pa.array([BETWEEN]), pa.array([b""])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         whole = [not self.by_parts or any(token in text for token in self.special) for text in texts]
-        parts = [[] if as_whole else STRETCH.findall(text) for text, as_whole in zip(texts, whole, strict=True)]
-        if len(self.ids) > self.remembered:
-            self.ids.clear()
-        if new := [part for part in set().union(*parts) if part not in self.ids]:
-            self._learn(new)
-        ids = self.ids.__getitem__
-        return [self._whole(text) if as_whole else b"".join(map(ids, own)) for text, as_whole, own in zip(texts, whole, parts, strict=True)]
+        if all(whole):
+            return [self._whole(text) for text in texts]
+        parts = split_texts([b"" if as_whole else text.encode() for text, as_whole in zip(texts, whole, strict=True)])
+        _, offsets, ids = self._ids_of(parts.dictionary).take(parts.indices).buffers()
+        edge = pc.index(parts.dictionary, BETWEEN).as_py()
+        ends = np.frombuffer(offsets, np.int32)[np.flatnonzero(parts.indices.to_numpy() == edge)].tolist()
+        ids = ids.to_pybytes() if ids else b""
+        return [self._whole(text) if as_whole else ids[start:end] for text, as_whole, start, end in zip(texts, whole, [0, *ends], ends, strict=False)]
 
 
 @lru_cache(maxsize=1)

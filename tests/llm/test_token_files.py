@@ -42,6 +42,19 @@ def test_parts_give_the_ids_of_the_whole(tokenizer):
             assert np.frombuffer(ids, "<u4").tolist() == expected(tokenizer, text)[:-1], text
 
 
+def test_texts_are_cut_where_the_tokenizer_cuts(tokenizer):
+    encoder = Encoder(Path(token_files.default_tokenizer()).read_text(encoding="utf-8"))
+    characters = [*"ab1' \n\t.-_éß×÷ж中\u0301²’\x1cª½ʰ\u0482\xa0\x85\u2003\u3000", "'s", "'re", "  "]
+    texts = ["".join(picked) for picked in np.random.default_rng(7).choice(characters, (5000, 9))]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected(tokenizer, text)[:-1], text
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    parts = token_files.split_texts(["ein müder, müder. müder! müder2".encode(), b"it's"]).dictionary.to_pylist()
+    assert parts == [b"ein", " müder".encode(), b",", b".", b"!", b"2", b"\xff", b"it", b"'s"]
+
+
 def test_other_tokenizers_get_whole_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     encoder = Encoder(Path(path).read_text(encoding="utf-8"))
