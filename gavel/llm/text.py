@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gavel.session import fresh_work_path
+from gavel.session import stored as stored
 
 #: Characters between words: space, tab, line feed, vertical tab, form feed, return.
 BLANKS = r"[\x09-\x0D ]+"
@@ -33,12 +33,3 @@ def exploded(array: str) -> Column:
     again for every element; ``explode_outer`` has no such filter. An empty
     array gives one null, which a join on the element drops."""
     return F.explode_outer(array)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared working folder and read back. Lost
-    executors don't lose it, and the planner sees its true size."""
-    spark = df.sparkSession
-    path = fresh_work_path(spark, "llm", name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)

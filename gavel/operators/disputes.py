@@ -13,7 +13,7 @@ from gavel.operators.intake import REPORT_STATUS_SQL, accepted_reports
 from gavel.operators.ordering import number_rows
 from gavel.operators.reputation import FEEDBACK_CTE
 from gavel.operators.state import MarketState
-from gavel.session import cut_lineage
+from gavel.session import cut_lineage, stored
 from gavel.settings import DEFAULT_AS_OF, sql_ts
 from gavel.sources.tables import load_tables
 
@@ -25,14 +25,16 @@ def late_bid_corrections(bids: DataFrame, listings: DataFrame, users: DataFrame,
     were placed in time but reached the log only afterwards.
 
     The old result follows the same rules as if those bids did not exist. Only
-    auctions with such a bid are settled, once with and once without them.
+    auctions with such a bid are settled, once with and once without them. They
+    and their bids are stored first, so that no task sorts for all joins at once.
     """
     closed = listings.filter(F.col("closed_at") <= ts_lit(as_of))
     closing = closed.select("item_id", "closed_at")
     dated = bids.join(closing, "item_id").withColumn("_late", F.col("received_at") > F.col("closed_at"))
     suspects = dated.filter(F.col("_late") & (F.col("bid_at") < F.col("closed_at"))).select("item_id").distinct()
-    dated = dated.join(suspects, "item_id", "left_semi")
-    closed = closed.join(suspects, "item_id", "left_semi")
+    closed = stored(closed.join(suspects, "item_id", "left_semi"), "late-bid-auctions")
+    closing = closed.select("item_id", "closed_at")
+    dated = stored(bids.join(closing, "item_id").withColumn("_late", F.col("received_at") > F.col("closed_at")), "late-bids")
 
     def result(known: DataFrame, prefix: str) -> DataFrame:
         items = settle_auctions(closed, audit_bids(known.select(bids.columns), closed, users, as_of), as_of)
