@@ -27,6 +27,7 @@ from gavel.operators.intake import REPORT_STATUS_SQL, accepted_reports, reports_
 from gavel.operators.ordering import session_starts
 from gavel.operators.reputation import FEEDBACK_CTE, rating_totals
 from gavel.operators.state import MarketState
+from gavel.session import stored
 from gavel.settings import ACCEPTED_STATUSES, DEFAULT_AS_OF, SOLD_OUTCOMES, to_utc
 
 def _accepted() -> F.Column:
@@ -115,8 +116,9 @@ def bidding_sessions(audited: DataFrame, gap_seconds: int = 1800, bucket_micros:
     order) is more than the gap before it; its session start is the latest
     opening time at or before it. Both are running maxima, computed per
     bidder and time bucket so that a heavy bidder spreads over many tasks.
+    They read the bids several times, so these are stored first.
     """
-    bids = audited.select("bid_id", "bidder_id", "item_id", "bid_at", _accepted().alias("_accepted"))
+    bids = stored(audited.select("bid_id", "bidder_id", "item_id", "bid_at", _accepted().alias("_accepted")), "session-bids")
     sessions = session_starts(bids, "bidder_id", "bid_at", "bid_id", gap_seconds * 1_000_000, "session_start", bucket_micros)
     return sessions.groupBy("bidder_id", "session_start").agg(
         F.max("bid_at").alias("session_end"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from gavel.operators import disputes
+from gavel.operators import analytics, disputes
 from tests.conftest import sf_dir
 
 
@@ -12,3 +12,7 @@ def sources(df) -> set[str]:
 
 def test_late_bid_corrections_settle_stored_bids(spark):
     assert sources(disputes.late_bid_corrections_job(spark, sf_dir())) == {"late-bids"}
+
+
+def test_sessions_read_stored_bids(spark):
+    assert sources(analytics.bidding_sessions_job(spark, sf_dir())) == {"session-bids"}
